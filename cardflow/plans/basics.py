@@ -96,3 +96,53 @@ def active_accounts_sink(
         "credit_card_currency STRING, active BOOLEAN, account_type STRING"
     )
     return csv_files.read_headerless(spark, out, schema)
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each step returns.
+
+ALLOWLISTED_CLIENTS_SQL = "SELECT id, email, country FROM client_profiles"
+
+RENAMED_ACCOUNTS_SQL = """
+SELECT id, cc_t AS credit_card_type, cc_n AS credit_card_number,
+       cc_mc AS credit_card_currency, a AS active, ac_t AS account_type
+FROM card_accounts
+"""
+
+CLIENTS_MATCHING_TERMS_SQL = """
+SELECT id, country FROM client_profiles
+WHERE contains(upper(country), 'POL') OR contains(upper(country), 'NIGER')
+   OR contains(upper(country), 'U.S.')
+"""
+
+CLIENTS_MATCHING_PATTERNS_SQL = """
+SELECT id, country FROM client_profiles
+WHERE regexp_matches(country, '^fr', 'i') OR regexp_matches(country, 'niger$', 'i')
+   OR regexp_matches(country, 'u.s.', 'i')
+"""
+
+CLIENTS_JOINED_TO_ACCOUNTS_SQL = """
+SELECT c.id, c.email, c.country, a.cc_t AS credit_card_type, a.cc_n AS credit_card_number,
+       a.cc_mc AS credit_card_currency, a.a AS active, a.ac_t AS account_type
+FROM client_profiles c JOIN card_accounts a ON c.id = a.id
+"""
+
+SMALLEST_CARD_NUMBERS_SQL = """
+SELECT id, cc_t AS credit_card_type, cc_n AS credit_card_number,
+       cc_mc AS credit_card_currency, a AS active, ac_t AS account_type
+FROM card_accounts WHERE cc_n IS NOT NULL
+ORDER BY cc_n LIMIT 20
+"""
+
+COUNTRY_UPPER_SQL = "SELECT id, upper(country) AS country_upper FROM client_profiles"
+
+COUNTRY_PATTERN_TEST_SQL = (
+    "SELECT id, regexp_matches(country, 'land|^Fr') AS matched FROM client_profiles"
+)
+
+# What the folder holds after the overwrite: active rows, text trimmed, empty text read as NULL.
+ACTIVE_ACCOUNTS_SQL = """
+SELECT id, nullif(trim(cc_t), '') AS credit_card_type, cc_n AS credit_card_number,
+       nullif(trim(cc_mc), '') AS credit_card_currency, a AS active,
+       nullif(trim(ac_t), '') AS account_type
+FROM card_accounts WHERE a
+"""

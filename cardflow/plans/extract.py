@@ -183,3 +183,29 @@ def masked_extract_from_tables(
         tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), check_terms(countries)
     )
     return masked_accounts(full)
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the extracts return.
+
+EXTRACT_POLAND_FRANCE_SQL = """
+SELECT c.id, c.email, c.country, a.cc_t AS credit_card_type, a.cc_n AS credit_card_number,
+       a.cc_mc AS credit_card_currency, a.a AS active, a.ac_t AS account_type
+FROM client_profiles c JOIN card_accounts a ON c.id = a.id
+WHERE contains(upper(c.country), 'POLAND') OR contains(upper(c.country), 'FRANCE')
+"""
+
+EXTRACT_BY_PATTERNS_SQL = """
+SELECT c.id, c.email, c.country, a.cc_t AS credit_card_type, a.cc_n AS credit_card_number,
+       a.cc_mc AS credit_card_currency, a.a AS active, a.ac_t AS account_type
+FROM client_profiles c JOIN card_accounts a ON c.id = a.id
+WHERE regexp_matches(c.country, '^fr', 'i') OR regexp_matches(c.country, 'niger$', 'i')
+   OR regexp_matches(c.country, 'u.s.', 'i')
+"""
+
+EXTRACT_MASKED_SQL = """
+SELECT c.id, c.country, a.cc_t AS credit_card_type,
+       right(CAST(a.cc_n AS VARCHAR), 4) AS card_last4,
+       a.cc_mc AS credit_card_currency, a.a AS active, a.ac_t AS account_type
+FROM client_profiles c JOIN card_accounts a ON c.id = a.id
+WHERE contains(upper(c.country), 'POLAND') OR contains(upper(c.country), 'FRANCE')
+"""

@@ -93,3 +93,45 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed after a file of a later cut of the same feed."""
     return files.late_files(tables.feed_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the stored tables as views) for the file-level audits.
+
+HEADER_CHECK_SQL = """
+SELECT file_name, feed, line AS header,
+       coalesce(array_to_string(list_transform(string_split(line, ','),
+                                               lambda x: lower(trim(x))), ',')
+                = CASE feed WHEN 'clients' THEN 'id,first_name,last_name,email,gender,country,phone,birthdate'
+                            WHEN 'financial' THEN 'id,cc_t,cc_n,cc_mc,a,ac_t' END, false) AS header_ok
+FROM feed_lines WHERE line_no = 1
+"""
+
+LATE_FILES_SQL = """
+WITH f AS (SELECT file_name, any_value(feed) AS feed, any_value(cut_at) AS cut_at,
+                  any_value(arrived_at) AS arrived_at
+           FROM feed_lines GROUP BY file_name)
+SELECT f.file_name, f.feed, f.cut_at, f.arrived_at, count(*) AS overtaken_by
+FROM f JOIN f AS g ON g.feed = f.feed AND g.cut_at > f.cut_at AND g.arrived_at < f.arrived_at
+GROUP BY f.file_name, f.feed, f.cut_at, f.arrived_at
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH f AS (SELECT file_name, any_value(feed) AS feed, any_value(arrived_at) AS arrived_at,
+                  count(*) AS n
+           FROM feed_lines GROUP BY file_name),
+pairs AS (SELECT a.file_name, b.file_name AS other, b.arrived_at AS other_arrived
+          FROM f a JOIN f b ON a.feed = b.feed AND a.n = b.n AND a.file_name <> b.file_name
+          WHERE b.arrived_at < a.arrived_at
+             OR (b.arrived_at = a.arrived_at AND b.file_name < a.file_name)),
+differing AS (SELECT DISTINCT p.file_name, p.other
+              FROM pairs p
+              JOIN feed_lines x ON x.file_name = p.file_name
+              LEFT JOIN feed_lines y ON y.file_name = p.other AND y.line_no = x.line_no
+              WHERE y.line IS NULL OR y.line <> x.line),
+copies AS (SELECT p.* FROM pairs p
+           WHERE NOT EXISTS (SELECT 1 FROM differing d
+                             WHERE d.file_name = p.file_name AND d.other = p.other))
+SELECT file_name, other AS original_file_name
+FROM copies
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY other_arrived, other) = 1
+"""

@@ -80,3 +80,96 @@ def clients_without_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.keys_without_rows(
         tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir)
     )
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what each report returns.
+
+DISTINCT_CLIENTS_SQL = "SELECT DISTINCT * FROM client_profiles"
+
+DISTINCT_ACCOUNTS_SQL = "SELECT DISTINCT * FROM card_accounts"
+
+DUPLICATE_CLIENT_ROWS_SQL = """
+SELECT id, first_name, last_name, email, gender, country, phone, birthdate, count(*) AS copies
+FROM client_profiles
+GROUP BY id, first_name, last_name, email, gender, country, phone, birthdate
+HAVING count(*) >= 2
+"""
+
+CONFLICTING_CLIENT_IDS_SQL = """
+SELECT id, count(*) AS versions, sum(n) AS row_count
+FROM (SELECT id, first_name, last_name, email, gender, country, phone, birthdate, count(*) AS n
+      FROM client_profiles WHERE id IS NOT NULL
+      GROUP BY id, first_name, last_name, email, gender, country, phone, birthdate)
+GROUP BY id HAVING count(*) >= 2
+"""
+
+NULL_PROFILE_SQL = """
+SELECT 'client_profiles' AS table_name, 'id' AS column_name, count(*) AS row_count, count(*) - count(id) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'client_profiles' AS table_name, 'first_name' AS column_name, count(*) AS row_count, count(*) - count(first_name) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'client_profiles' AS table_name, 'last_name' AS column_name, count(*) AS row_count, count(*) - count(last_name) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'client_profiles' AS table_name, 'email' AS column_name, count(*) AS row_count, count(*) - count(email) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'client_profiles' AS table_name, 'gender' AS column_name, count(*) AS row_count, count(*) - count(gender) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'client_profiles' AS table_name, 'country' AS column_name, count(*) AS row_count, count(*) - count(country) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'client_profiles' AS table_name, 'phone' AS column_name, count(*) AS row_count, count(*) - count(phone) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'client_profiles' AS table_name, 'birthdate' AS column_name, count(*) AS row_count, count(*) - count(birthdate) AS null_count FROM client_profiles
+UNION ALL
+SELECT 'card_accounts', 'id', count(*), count(*) - count(id) FROM card_accounts
+UNION ALL
+SELECT 'card_accounts', 'cc_t', count(*), count(*) - count(cc_t) FROM card_accounts
+UNION ALL
+SELECT 'card_accounts', 'cc_n', count(*), count(*) - count(cc_n) FROM card_accounts
+UNION ALL
+SELECT 'card_accounts', 'cc_mc', count(*), count(*) - count(cc_mc) FROM card_accounts
+UNION ALL
+SELECT 'card_accounts', 'a', count(*), count(*) - count(a) FROM card_accounts
+UNION ALL
+SELECT 'card_accounts', 'ac_t', count(*), count(*) - count(ac_t) FROM card_accounts
+"""
+
+REUSED_CARD_NUMBERS_SQL = """
+SELECT cc_n, count(DISTINCT id) AS holders, count(*) AS row_count
+FROM card_accounts WHERE cc_n IS NOT NULL
+GROUP BY cc_n HAVING count(DISTINCT id) >= 2
+"""
+
+TOP_CLIENTS_SQL = """
+SELECT id, count(*) AS account_rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, id) AS INTEGER) AS rank
+FROM card_accounts WHERE id IS NOT NULL
+GROUP BY id
+QUALIFY rank <= 10
+"""
+
+ORPHAN_ACCOUNTS_SQL = """
+SELECT a.* FROM card_accounts a
+WHERE a.id IS NULL OR NOT EXISTS (SELECT 1 FROM client_profiles c WHERE c.id = a.id)
+"""
+
+CLIENTS_WITHOUT_ACCOUNTS_SQL = """
+SELECT DISTINCT c.id FROM client_profiles c
+WHERE c.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM card_accounts a WHERE a.id = c.id)
+"""
+
+SHARED_EMAILS_SQL = """
+SELECT email_key, count(DISTINCT id) AS clients, count(DISTINCT email) AS spellings
+FROM (SELECT id, email, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_key
+      FROM client_profiles WHERE id IS NOT NULL AND email IS NOT NULL)
+WHERE email_key <> ''
+GROUP BY email_key HAVING count(DISTINCT id) >= 2
+"""
+
+COUNTRY_SPELLINGS_SQL = """
+WITH per_country AS (
+  SELECT country, count(DISTINCT id) AS clients FROM client_profiles
+  WHERE country IS NOT NULL GROUP BY country)
+SELECT country, upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS folded, clients,
+       count(*) OVER (PARTITION BY upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g'))) AS spellings
+FROM per_country
+"""

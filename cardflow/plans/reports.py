@@ -61,3 +61,13 @@ def extract_clients_estimate(
         tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), check_terms(countries)
     )
     return approx_clients_by_country(extract)
+
+
+# Reference SQL (DuckDB, over the stored tables as views) for the per-country counts.
+EXTRACT_COUNTS_BY_COUNTRY_SQL = """
+SELECT c.country, count(*) AS account_rows, count(DISTINCT c.id) AS clients,
+       count(*) FILTER (WHERE a.a) AS active_rows
+FROM client_profiles c JOIN card_accounts a ON c.id = a.id
+WHERE contains(upper(c.country), 'POLAND') OR contains(upper(c.country), 'FRANCE')
+GROUP BY c.country
+"""
