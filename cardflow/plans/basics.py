@@ -139,10 +139,9 @@ COUNTRY_PATTERN_TEST_SQL = (
     "SELECT id, regexp_matches(country, 'land|^Fr') AS matched FROM client_profiles"
 )
 
-# What the folder holds after the overwrite: active rows, text trimmed, empty text read as NULL.
+# What the folder holds after the overwrite: the active rows, values unchanged.
 ACTIVE_ACCOUNTS_SQL = """
-SELECT id, nullif(trim(cc_t), '') AS credit_card_type, cc_n AS credit_card_number,
-       nullif(trim(cc_mc), '') AS credit_card_currency, a AS active,
-       nullif(trim(ac_t), '') AS account_type
+SELECT id, cc_t AS credit_card_type, cc_n AS credit_card_number,
+       cc_mc AS credit_card_currency, a AS active, ac_t AS account_type
 FROM card_accounts WHERE a
 """

@@ -56,28 +56,40 @@ def read_csv(
     return raw.select(*cols)
 
 
+# Text is written as it is: surrounding spaces are kept, NULL is an empty field and
+# an empty string is a quoted empty field ("").
+WRITE_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": "\\",
+    "header": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Reading it back: only an empty unquoted field is NULL, so "" stays an empty string.
+# The NULL marker is a control character that delivered text never holds.
+READ_BACK_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": "\\",
+    "header": "false",
+    "nullValue": "\u0000",
+    "mode": "PERMISSIVE",
+}
+
+
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write rows as comma-separated text without a header, replacing the folder.
 
-    Spark's commit protocol writes ``_SUCCESS`` only after every part file is in
-    place, so a reader can tell a complete output from a broken one. An empty
-    result still leaves a complete, empty output.
+    Everything already in the folder is removed. Spark's commit protocol writes
+    ``_SUCCESS`` only after every part file is in place, so a reader can tell a
+    complete output from a broken one, and an empty result still leaves a
+    complete, empty output. Text values keep their surrounding spaces.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", False)
-        .options(sep=",", quote='"', escape="\\")
-        .options(**options)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).options(**options).csv(path)
 
 
 def read_headerless(spark: SparkSession, path: str, schema, **options: str) -> DataFrame:
     """Read back headerless output written by ``write_csv`` with a declared schema."""
-    return (
-        spark.read.options(sep=",", quote='"', escape="\\")
-        .option("header", False)
-        .options(**options)
-        .schema(schema)
-        .csv(path)
-    )
+    return spark.read.options(**READ_BACK_OPTIONS).options(**options).schema(schema).csv(path)
