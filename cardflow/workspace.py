@@ -28,7 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"set {_CONF} to a folder on shared storage before running on a cluster"
             )
         root = tempfile.mkdtemp(prefix="cardflow-checkpoints-")
-        spark.conf.set(_CONF, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
