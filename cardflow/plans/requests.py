@@ -117,7 +117,7 @@ def run_request_batch(spark: SparkSession, tables_dir: str, output_dir: str | No
         tables.accounts(spark, tables_dir),
     )
     rows.write.mode("overwrite").partitionBy("request_id").parquet(out)
-    return spark.read.parquet(out).select("request_id", *schemas.EXTRACT_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(out).select("request_id", *schemas.EXTRACT_COLUMNS)
 
 
 def request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
