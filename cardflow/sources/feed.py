@@ -30,6 +30,9 @@ _QUOTED_FIELD = r'(^|,)"(\\.|[^"\\])*"'
 
 _RAW = "_raw"
 
+# Rejected files are broadcast to the line scan when there are at most this many.
+MAX_BROADCAST_FILES = 200_000
+
 
 def data_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Lines that carry records: not the header (line 1) and not empty."""
@@ -114,16 +117,45 @@ def _reason(layout: FeedLayout, header_ok: Column) -> Column:
     return reason
 
 
+def rejected_files(lines: DataFrame, feed: str | None = None) -> DataFrame:
+    """Files whose lines cannot be trusted by position: ``file_name``.
+
+    A file is rejected when its line 1 is not the declared header, or when it
+    has no line 1 at all. Only two narrow columns are scanned, and the result
+    holds one row per rejected file, which is normally a handful.
+    """
+    src = lines if feed is None else lines.where(F.col("feed") == feed)
+    bad_header = header_check(src).where(~F.col("header_ok")).select("file_name")
+    no_header = (
+        src.groupBy("file_name")
+        .agg(F.bool_or(F.col("line_no") == 1).alias("_has_header"))
+        .where(~F.col("_has_header"))
+        .select("file_name")
+    )
+    return bad_header.unionByName(no_header)
+
+
+def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None) -> DataFrame:
+    """``rows`` (with ``file_name``) plus ``header_ok``, false for lines of rejected files.
+
+    The rejected files are counted first; up to ``MAX_BROADCAST_FILES`` of them
+    are broadcast, so the line table is never shuffled for this test. Beyond
+    that bound Spark plans an ordinary join.
+    """
+    rejected = rejected_files(lines, feed).distinct().withColumn("_rejected", F.lit(True))
+    if rejected.count() <= MAX_BROADCAST_FILES:
+        rejected = F.broadcast(rejected)
+    return rows.join(rejected, "file_name", "left").withColumn(
+        "header_ok", F.col("_rejected").isNull()
+    ).drop("_rejected")
+
+
 def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     """Every data line of a feed, typed, with ``reason`` (NULL when the line is clean).
 
     Columns: ``file_name, line_no, feed, line, cut_at, arrived_at``, the typed
-    fields of the layout, and ``reason``. The header verdict comes from a join
-    with one row per file; Spark broadcasts that side when it is small.
+    fields of the layout, and ``reason``.
     """
-    headers = header_check(lines.where(F.col("feed") == layout.feed)).select(
-        "file_name", "header_ok"
-    )
     rows = data_lines(lines, layout.feed).select(
         "file_name",
         "line_no",
@@ -135,8 +167,8 @@ def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
         field_count(F.col("line")).alias("_fields"),
     )
     typed = rows.select("*", *_typed(layout))
-    joined = typed.join(headers, "file_name", "left")
-    return joined.select(
+    judged = with_file_verdict(typed, lines, layout.feed)
+    return judged.select(
         "file_name",
         "line_no",
         "feed",
