@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow import schemas
+from cardflow.operators import joins
 from cardflow.functions.text import contains_any, matches_any
 
 
@@ -79,14 +80,20 @@ def join_inner_using(left: DataFrame, right: DataFrame, key: str = "id") -> Data
     return left.join(right, [key], "inner")
 
 
-def attach_accounts(clients: DataFrame, financial: DataFrame) -> DataFrame:
-    """Join allowlisted clients to their renamed card accounts, in extract column order."""
+def attach_accounts(
+    clients: DataFrame, financial: DataFrame, rows_per_task: int = joins.ROWS_PER_TASK
+) -> DataFrame:
+    """Join allowlisted clients to their renamed card accounts, in extract column order.
+
+    A client holding more than ``rows_per_task`` card rows has its rows split
+    over several tasks (see ``operators.joins``); the result is the plain inner join's.
+    """
     accounts = rename_positional(
         financial.select(*schemas.FINANCIAL.names), schemas.ACCOUNT_NAMES
     )
-    return join_inner_using(project_allowlist(clients), accounts).select(
-        *schemas.EXTRACT_COLUMNS
-    )
+    return joins.salted_inner_join(
+        project_allowlist(clients), accounts, "id", rows_per_task
+    ).select(*schemas.EXTRACT_COLUMNS)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas, workspace
 from cardflow.functions.text import pattern_is_valid, term_matches
+from cardflow.operators import joins
 from cardflow.sources import tables
 
 MODES = ("contains", "regex")
@@ -94,9 +95,9 @@ def run_requests(requests: DataFrame, clients: DataFrame, financial: DataFrame)
         F.col("a").alias("active"),
         F.col("ac_t").alias("account_type"),
     )
-    return selected.select("request_id", "id", "email", "country").join(accounts, "id").select(
-        "request_id", *schemas.EXTRACT_COLUMNS
-    )
+    return joins.salted_inner_join(
+        selected.select("request_id", "id", "email", "country"), accounts, "id"
+    ).select("request_id", *schemas.EXTRACT_COLUMNS)
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

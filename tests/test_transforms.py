@@ -189,3 +189,32 @@ def test_preview_orders_and_leaves_out_null_keys(spark):
     keys = [r.k for r in out]
     assert keys == sorted(keys) and None not in keys
     assert keys[0] == 100 - 59
+
+
+def test_salted_join_equals_the_plain_join(spark, small):
+    from collections import Counter
+
+    from cardflow.operators import joins
+    from cardflow.sources import tables
+
+    clients = tables.clients(spark, small)
+    accounts = tables.accounts(spark, small)
+    plain = transforms.attach_accounts(clients, accounts, rows_per_task=10**9)
+    hot = joins.hot_keys(accounts, "id", 50).collect()
+    assert hot, "the small tables have a client with more than 50 card rows"
+    salted = transforms.attach_accounts(clients, accounts, rows_per_task=50)
+    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
+
+
+def test_salted_join_with_repeated_rows_on_both_sides(spark):
+    from collections import Counter
+
+    from cardflow.operators import joins
+
+    small = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "n")], "id long, s string")
+    rows = [(1, i % 3) for i in range(40)] + [(2, 0), (2, 0), (None, 1), (3, 1)]
+    big = spark.createDataFrame(rows, "id long, v long")
+    got = joins.salted_inner_join(small, big, "id", rows_per_task=4)
+    expected = small.join(big, ["id"], "inner")
+    assert got.columns == expected.columns
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
