@@ -88,6 +88,10 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(root).drop(BATCH_COLUMN)
 
 
+# Salt buckets of the streaming extract join: each client's accounts are spread over this many state keys.
+STREAM_SALT_BUCKETS = 16
+
+
 def start_extract_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -95,6 +99,7 @@ def start_extract_stream(
     checkpoint_dir: str,
     countries: Iterable[str] = schemas.DEFAULT_COUNTRIES,
     available_now: bool = True,
+    salt_buckets: int = STREAM_SALT_BUCKETS,
 ) -> StreamingQuery:
     """The extract run continuously: a stream-stream inner join of clients and accounts on id.
 
@@ -103,6 +108,11 @@ def start_extract_stream(
     goes to a Parquet file sink, whose commit log makes each row appear exactly
     once across restarts. The state keeps every matching client and every
     account row; use the RocksDB state store provider for large feeds.
+
+    The join key is (id, salt): each account row takes a salt from a hash of
+    the row, and each (already country-filtered, so few) client row is copied
+    once per salt. A client holding a large share of all cards therefore has
+    its state and its join work spread over ``salt_buckets`` keys instead of one.
     """
     terms = check_terms(countries)
     lines = landed_lines(spark, landing_dir)
@@ -123,7 +133,14 @@ def start_extract_stream(
             F.col("ac_t").alias("account_type"),
         )
     )
-    joined = clients.join(accounts, "id").select(*schemas.EXTRACT_COLUMNS)
+    buckets = F.lit(salt_buckets).cast("long")
+    salted_clients = clients.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))
+    )
+    salted_accounts = accounts.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in accounts.columns]), buckets)
+    )
+    joined = salted_clients.join(salted_accounts, ["id", "_salt"]).select(*schemas.EXTRACT_COLUMNS)
     writer = joined.writeStream.format("parquet").option("path", output_dir).outputMode("append")
     return _start(writer, checkpoint_dir, available_now)
 
