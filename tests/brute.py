@@ -324,3 +324,34 @@ def components(accounts):
 
 def multiset(rows) -> Counter:
     return Counter(tuple(r) for r in rows)
+
+
+def membership_changes(stored, lines, terms=("Poland", "France")):
+    start = {}
+    for row in stored:
+        if row["id"] is not None:
+            start.setdefault(row["id"], set()).add(row["country"])
+    per = {}
+    for order, t in clean_versions(lines, "clients"):
+        if t[0] is None:
+            continue
+        k = (t[0], order[0])
+        if k not in per or order[1:] > per[k][0]:
+            per[k] = (order[1:], t[5])
+    by_id = defaultdict(list)
+    for (i, cut), (_, country) in per.items():
+        by_id[i].append((cut, country))
+    out, ambiguous = [], set()
+    for i, versions in by_id.items():
+        versions.sort(key=lambda x: x[0])
+        before = start.get(i, set())
+        if len({contains_any(c, terms) for c in before}) > 1 or len(before) > 1:
+            ambiguous.add(i)
+        prev_country = next(iter(before)) if before else None
+        prev_in = contains_any(prev_country, terms) if before else False
+        for cut, country in versions:
+            now_in = contains_any(country, terms)
+            if now_in != prev_in:
+                out.append((i, cut, prev_country, country, "entered" if now_in else "left"))
+            prev_country, prev_in = country, now_in
+    return out, ambiguous
