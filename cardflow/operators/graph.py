@@ -4,12 +4,15 @@ The graph is bipartite: ids on one side, card numbers on the other, an edge
 for every (id, card number) pair in the card table. Only cards held by at least
 two ids can link anything, so the graph is first cut down to those edges.
 
-Components are found by minimum-label propagation, each round two joins and
-two grouped minimums, until no label changes. Labels start as the ids
-themselves, so each component ends labelled with its smallest id. Every round
-is checkpointed to the shared checkpoint folder: the plan stays short and a
-lost executor costs one round. The number of rounds grows with the longest
-chain of shared cards, not with the data size.
+Components are found by minimum-label propagation: each round passes the
+smallest label across every shared card (two joins and two grouped minimums),
+then lets every id jump to its label's own label (one join), which halves
+long chains each round. Labels start as the ids themselves and only ever take
+the value of another id of the same group and only decrease, so the loop ends,
+and when nothing changes every group carries its smallest id. Every round is
+checkpointed to the shared checkpoint folder: the plan stays short and a lost
+executor costs one round. The number of rounds grows with the logarithm of the
+longest chain of shared cards, not with the data size.
 """
 
 from __future__ import annotations
@@ -19,9 +22,6 @@ from pyspark.sql import functions as F
 
 from cardflow import workspace
 
-# Safety stop; a chain of shared cards this long would be a data error worth a look.
-MAX_ROUNDS = 200
-
 
 def linking_edges(df: DataFrame, node: str = "id", link: str = "cc_n") -> DataFrame:
     """Distinct (node, link) pairs whose link is held by at least two distinct nodes."""
@@ -39,28 +39,33 @@ def connected_groups(df: DataFrame, node: str = "id", link: str = "cc_n") -> Dat
     labels = workspace.cut_lineage(
         edges.select(node).distinct().withColumn("label", F.col(node))
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         link_labels = (
             edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
         )
         proposed = (
             edges.join(link_labels, link).groupBy(node).agg(F.min("link_label").alias("proposed"))
         )
+        spread = labels.join(proposed, node, "left").select(
+            node,
+            F.col("label").alias("old_label"),
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("spread"),
+        )
+        # Jump: an id may take the label its current label already reached.
+        targets = spread.select(F.col(node).alias("spread"), F.col("spread").alias("_jump"))
         updated = workspace.cut_lineage(
-            labels.join(proposed, node, "left").select(
+            spread.join(targets, "spread", "left").select(
                 node,
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias(
+                "old_label",
+                F.least(F.col("spread"), F.coalesce(F.col("_jump"), F.col("spread"))).alias(
                     "new_label"
                 ),
-                F.col("label").alias("old_label"),
             )
         )
         changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
         labels = updated.select(node, F.col("new_label").alias("label"))
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         node, F.col("label").alias("group_id"), "group_size"
