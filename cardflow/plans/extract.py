@@ -3,11 +3,11 @@
 One DataFrame plan: the client side is reduced to the allowlisted columns and
 filtered by country, the account side is renamed by position, and the two are
 joined on ``id``. Spark pushes the country filter below the join and prunes the
-client scan to three columns. The join is left to adaptive execution: when the
-filtered client side turns out small it is broadcast (a size checked at run
-time), otherwise both sides shuffle on ``id`` and a hot id, such as one
-corporate client holding a large share of all cards, is split across tasks by
-the skew-join handling instead of landing in one task.
+client scan to three columns. A hot id, such as one corporate client holding a
+large share of all cards, is salted over several tasks (``operators.joins``);
+for every other id adaptive execution decides: when the filtered client side
+turns out small it is broadcast (a size measured at run time), otherwise both
+sides shuffle on ``id``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from cardflow.operators.transforms import (
     filter_contains_any,
     filter_regex_any,
 )
-from cardflow.sources import csv_files
+from cardflow.sources import csv_files, tables
+from cardflow.sources.feed import parse_lines
 from cardflow.functions.text import check_terms, validate_patterns
 
 
@@ -122,8 +123,6 @@ def run_extract_on_lines(
     countries: Iterable[str] = schemas.DEFAULT_COUNTRIES,
 ) -> DataFrame:
     """The same job over feeds that landed as line tables (see ``sources.feed``)."""
-    from cardflow.sources.feed import parse_lines
-
     clients = parse_lines(lines, schemas.CLIENTS)
     financial = parse_lines(lines, schemas.FINANCIAL)
     write_extract(extract_accounts(clients, financial, check_terms(countries)), output_dir)
@@ -147,8 +146,6 @@ def extract_from_tables(
     ``output_dir`` names the table folder; by default a fresh folder under the
     session's checkpoint root. Returns the written table.
     """
-    from cardflow.sources import tables
-
     terms = check_terms(countries)
     out = output_dir or workspace.new_folder(spark, "extract")
     extract_accounts(tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), terms).write.mode(
@@ -163,8 +160,6 @@ def regex_extract_from_tables(
     patterns: Iterable[str] = DEFAULT_COUNTRY_PATTERNS,
 ) -> DataFrame:
     """The extract with country patterns instead of literal terms (checked before reading)."""
-    from cardflow.sources import tables
-
     checked = validate_patterns(patterns)
     return extract_accounts(
         tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), checked, regex=True
@@ -177,8 +172,6 @@ def masked_extract_from_tables(
     countries: Iterable[str] = schemas.DEFAULT_COUNTRIES,
 ) -> DataFrame:
     """The extract without email and with only the last four digits of each card number."""
-    from cardflow.sources import tables
-
     full = extract_accounts(
         tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), check_terms(countries)
     )
