@@ -20,8 +20,10 @@ from cardflow.sources import tables
 
 MODES = ("contains", "regex")
 
-# Term rows broadcast per pass over the distinct countries; more terms run in further passes.
+# Term rows aimed at per pass over the distinct countries; more terms run in further passes.
 TERMS_PER_PASS = 5_000
+# Term rows one pass may broadcast at most (checked by counting).
+MAX_TERMS_PER_PASS = 10_000
 
 
 def verdict(terms: Column, mode: Column) -> Column:
@@ -53,19 +55,33 @@ def request_terms(requests: DataFrame) -> DataFrame:
     return valid.select("request_id", "mode", F.explode_outer("terms").alias("term")).distinct()
 
 
+def _spread_over_passes(terms: DataFrame) -> tuple[DataFrame, int]:
+    """Assign every term row a pass so that no pass holds more than ``MAX_TERMS_PER_PASS`` rows.
+
+    Rows are spread by a hash; the largest pass is counted (one small
+    aggregate) and the number of passes doubles until the bound holds.
+    """
+    total = terms.count()
+    passes = max(1, -(-total // TERMS_PER_PASS))
+    while True:
+        numbered = terms.withColumn(
+            "_pass", F.pmod(F.xxhash64("request_id", "mode", "term"), F.lit(passes)).cast("int")
+        )
+        largest = numbered.groupBy("_pass").count().agg(F.max("count")).first()[0] or 0
+        if largest <= MAX_TERMS_PER_PASS:
+            return numbered, passes
+        passes *= 2
+
+
 def matching_countries(countries: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct (request_id, country) pairs where any term of the request matches the country.
 
     ``countries`` holds distinct non-NULL ``country`` texts. Term rows are
-    broadcast in passes of at most ``TERMS_PER_PASS`` rows (a size checked
-    before planning), so the broadcast side stays bounded however many
-    requests arrive, and no pass ever shuffles the countries against the terms.
+    broadcast in passes of at most ``MAX_TERMS_PER_PASS`` rows (counted before
+    planning), so the broadcast side stays bounded however many requests
+    arrive, and no pass ever shuffles the countries against the terms.
     """
-    total = terms.count()
-    passes = max(1, -(-total // TERMS_PER_PASS))
-    numbered = terms.withColumn(
-        "_pass", F.pmod(F.xxhash64("request_id", "mode", "term"), F.lit(passes)).cast("int")
-    )
+    numbered, passes = _spread_over_passes(terms)
     parts = []
     for i in range(passes):
         chunk = F.broadcast(numbered.where(F.col("_pass") == i).drop("_pass"))

@@ -119,11 +119,13 @@ def test_each_request_can_be_read_alone(spark, small, scratch):
 
 def test_many_terms_run_in_several_passes(spark, small, monkeypatch):
     monkeypatch.setattr(requests, "TERMS_PER_PASS", 3)
+    monkeypatch.setattr(requests, "MAX_TERMS_PER_PASS", 4)
     reqs = tables.requests(spark, small)
     clients = tables.clients(spark, small)
     accounts = tables.accounts(spark, small)
     got = Counter(tuple(r) for r in requests.run_requests(reqs, clients, accounts).collect())
     monkeypatch.setattr(requests, "TERMS_PER_PASS", 5000)
+    monkeypatch.setattr(requests, "MAX_TERMS_PER_PASS", 10000)
     expected = Counter(tuple(r) for r in requests.run_requests(reqs, clients, accounts).collect())
     assert got == expected
 
