@@ -81,3 +81,34 @@ def salted_inner_join(
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1)).alias(_SALT),
     )
     return small_salted.join(big_salted, [*keys, _SALT], "inner").select(*keys, *small_cols, *big_cols)
+
+
+def salted_anti_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str | Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """``big.join(small, keys, "left_anti")`` with hot keys of ``big`` split into buckets.
+
+    Rows of ``big`` whose keys match no row of ``small`` (rows with a NULL key
+    included, as in any anti join). Only the key columns of ``small`` are used.
+    """
+    keys = _keys(key)
+    small_keys = small.select(*keys).distinct()
+    hot = hot_keys(big, keys, rows_per_task)
+    found = hot.count()
+    if found == 0:
+        return big.join(small_keys, keys, "left_anti")
+    if found <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_salted = big.join(hot, keys, "left").select(
+        *big.columns,
+        F.coalesce(F.pmod(row_hash, F.col(_BUCKETS).cast("long")), F.lit(0)).cast("int").alias(_SALT),
+    )
+    small_salted = small_keys.join(hot, keys, "left").select(
+        *keys,
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1)).alias(_SALT),
+    )
+    return big_salted.join(small_salted, [*keys, _SALT], "left_anti").select(*big.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.text import strip_whitespace, upper_full
+from cardflow.operators import joins
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
@@ -143,9 +144,13 @@ def top_holders(accounts: DataFrame, n: int = 10, key: str = "id") -> DataFrame:
 
 
 def orphan_rows(accounts: DataFrame, clients: DataFrame, key: str = "id") -> DataFrame:
-    """Account rows whose key is NULL or matches no client: what an inner join drops."""
-    client_keys = clients.select(key).where(F.col(key).isNotNull()).distinct()
-    return accounts.join(client_keys, key, "left_anti").select(*accounts.columns)
+    """Account rows whose key is NULL or matches no client: what an inner join drops.
+
+    A client holding a large share of all card rows is salted over several
+    tasks (``operators.joins``), as in the extract itself.
+    """
+    client_keys = clients.select(key).where(F.col(key).isNotNull())
+    return joins.salted_anti_join(accounts, client_keys, key).select(*accounts.columns)
 
 
 def keys_without_rows(clients: DataFrame, accounts: DataFrame, key: str = "id") -> DataFrame:

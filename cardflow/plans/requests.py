@@ -102,7 +102,8 @@ def run_requests(requests: DataFrame, clients: DataFrame, financial: DataFrame)
     """
     countries = clients.select("country").where(F.col("country").isNotNull()).distinct()
     matches = matching_countries(countries, request_terms(requests))
-    selected = clients.join(matches, "country")
+    # One country may hold a large share of all clients: salt it like a hot id.
+    selected = joins.salted_inner_join(matches, clients.select("id", "email", "country"), "country")
     accounts = financial.select(
         F.col("id"),
         F.col("cc_t").alias("credit_card_type"),

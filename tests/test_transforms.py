@@ -218,3 +218,21 @@ def test_salted_join_with_repeated_rows_on_both_sides(spark):
     expected = small.join(big, ["id"], "inner")
     assert got.columns == expected.columns
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_salted_anti_join_equals_the_plain_anti_join(spark):
+    from collections import Counter
+
+    from cardflow.operators import joins
+
+    big = spark.createDataFrame(
+        [(1, i) for i in range(30)] + [(2, 0), (None, 5), (None, 5), (3, 1)], "id long, v long"
+    )
+    small = spark.createDataFrame([(2,), (2,), (None,), (4,)], "id long")
+    got = joins.salted_anti_join(big, small, "id", rows_per_task=4)
+    expected = big.join(small, ["id"], "left_anti")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+    small_with_hot = small.union(spark.createDataFrame([(1,)], "id long"))
+    got = joins.salted_anti_join(big, small_with_hot, "id", rows_per_task=4)
+    expected = big.join(small_with_hot, ["id"], "left_anti")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
