@@ -82,6 +82,9 @@ def matching_countries(countries: DataFrame, terms: DataFrame) -> DataFrame:
     arrive, and no pass ever shuffles the countries against the terms.
     """
     numbered, passes = _spread_over_passes(terms)
+    if passes > 1:
+        # Several passes read the distinct countries again and again: write them once.
+        countries = workspace.cut_lineage(countries)
     parts = []
     for i in range(passes):
         chunk = F.broadcast(numbered.where(F.col("_pass") == i).drop("_pass"))
