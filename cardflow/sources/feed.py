@@ -142,7 +142,8 @@ def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None
     are broadcast, so the line table is never shuffled for this test. Beyond
     that bound Spark plans an ordinary join.
     """
-    rejected = rejected_files(lines, feed).distinct().withColumn("_rejected", F.lit(True))
+    # The list is tiny; keeping it cached saves scanning the lines for it a second time.
+    rejected = rejected_files(lines, feed).distinct().withColumn("_rejected", F.lit(True)).cache()
     if rejected.count() <= MAX_BROADCAST_FILES:
         rejected = F.broadcast(rejected)
     return rows.join(rejected, "file_name", "left").withColumn(
