@@ -98,7 +98,7 @@ def active_accounts_sink(
     return csv_files.read_headerless(spark, out, schema)
 
 
-# Reference SQL (DuckDB, over the stored tables as views) stating what each step returns.
+# DuckDB SQL over the stored tables (as views) stating what each step returns.
 
 ALLOWLISTED_CLIENTS_SQL = "SELECT id, email, country FROM client_profiles"
 

@@ -178,7 +178,7 @@ def masked_extract_from_tables(
     return masked_accounts(full)
 
 
-# Reference SQL (DuckDB, over the stored tables as views) stating what the extracts return.
+# DuckDB SQL over the stored tables (as views) stating what the extracts return.
 
 EXTRACT_POLAND_FRANCE_SQL = """
 SELECT c.id, c.email, c.country, a.cc_t AS credit_card_type, a.cc_n AS credit_card_number,

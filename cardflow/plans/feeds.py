@@ -95,7 +95,7 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.late_files(tables.feed_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, over the stored tables as views) for the file-level audits.
+# DuckDB SQL over the stored tables (as views) for the file-level audits.
 
 HEADER_CHECK_SQL = """
 SELECT file_name, feed, line AS header,

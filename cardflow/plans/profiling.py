@@ -82,7 +82,7 @@ def clients_without_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the stored tables as views) stating what each report returns.
+# DuckDB SQL over the stored tables (as views) stating what each report returns.
 
 DISTINCT_CLIENTS_SQL = "SELECT DISTINCT * FROM client_profiles"
 

@@ -63,7 +63,7 @@ def extract_clients_estimate(
     return approx_clients_by_country(extract)
 
 
-# Reference SQL (DuckDB, over the stored tables as views) for the per-country counts.
+# DuckDB SQL over the stored tables (as views) for the per-country counts.
 EXTRACT_COUNTS_BY_COUNTRY_SQL = """
 SELECT c.country, count(*) AS account_rows, count(DISTINCT c.id) AS clients,
        count(*) FILTER (WHERE a.a) AS active_rows
