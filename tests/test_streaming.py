@@ -7,6 +7,7 @@ restarts the stream from its checkpoint several times.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import Window
@@ -90,3 +91,58 @@ def test_merge_stream_equals_the_batch_merge(spark, small, scratch):
     got = streams.read_merged_table(spark, f"{scratch}/table")
     expected = snapshots.merged_clients(stored, lines)
     assert rows(got) == rows(expected)
+
+
+def _forget_last_commit(checkpoint):
+    """Make the stream believe its last batch never finished, as after a crash mid-batch."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_replayed_batch_neither_loses_nor_repeats_rows(spark, small, scratch):
+    lines = tables.feed_lines(spark, small)
+    args = (
+        f"{scratch}/landing", schemas.CLIENTS, f"{scratch}/table",
+        f"{scratch}/quarantine", f"{scratch}/checkpoint",
+    )
+    for _ in land_rounds(lines, f"{scratch}/landing", 2):
+        streams.start_feed_ingest(spark, *args).awaitTermination()
+    replayed = _forget_last_commit(f"{scratch}/checkpoint")
+    streams.start_feed_ingest(spark, *args).awaitTermination()
+    assert os.path.exists(f"{scratch}/checkpoint/commits/{replayed}")
+    got = streams.read_batches(spark, f"{scratch}/table")
+    expected = feed.parse_lines(lines, schemas.CLIENTS, keep=("cut_at",))
+    assert rows(got) == rows(expected)
+
+
+def test_replayed_merge_batch_merges_once(spark, small, scratch):
+    lines = tables.feed_lines(spark, small)
+    stored = tables.clients(spark, small)
+    args = (f"{scratch}/landing", stored, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    for _ in land_rounds(lines, f"{scratch}/landing", 3):
+        streams.start_client_merge_stream(spark, *args).awaitTermination()
+    _forget_last_commit(f"{scratch}/checkpoint")
+    streams.start_client_merge_stream(spark, *args).awaitTermination()
+    got = streams.read_merged_table(spark, f"{scratch}/table")
+    assert rows(got) == rows(snapshots.merged_clients(stored, lines))
+
+
+def test_replayed_extract_batch_adds_no_rows(spark, small, scratch):
+    lines = tables.feed_lines(spark, small)
+    for _ in land_rounds(lines, f"{scratch}/landing", 2):
+        streams.start_extract_stream(
+            spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+        ).awaitTermination()
+    _forget_last_commit(f"{scratch}/checkpoint")
+    streams.start_extract_stream(
+        spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+    ).awaitTermination()
+    expected = extract_accounts(
+        feed.parse_lines(lines, schemas.CLIENTS), feed.parse_lines(lines, schemas.FINANCIAL)
+    )
+    assert rows(spark.read.parquet(f"{scratch}/out")) == rows(expected)
