@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.functions.parsing import read_field
+from cardflow.functions.text import strip_whitespace
 from cardflow.schemas import FeedLayout
 
 # Options of the delivered CSV dialect, as Spark's CSV reader names them.
@@ -80,7 +81,7 @@ def header_names_ok(header: Column, feed: Column) -> Column:
     normalised = F.array_join(
         F.transform(
             F.split(header, ",", -1),
-            lambda name: F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")),
+            lambda name: F.lower(strip_whitespace(name)),
         ),
         ",",
     )
