@@ -152,11 +152,12 @@ def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None
     ).drop("_rejected")
 
 
-def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: FeedLayout, files_checked: bool = False) -> DataFrame:
     """Every data line of a feed, typed, with ``reason`` (NULL when the line is clean).
 
     Columns: ``file_name, line_no, feed, line, cut_at, arrived_at``, the typed
-    fields of the layout, and ``reason``.
+    fields of the layout, and ``reason``. ``files_checked`` says the lines were
+    already cut to files with a good header, so that test is not repeated.
     """
     rows = data_lines(lines, layout.feed).select(
         "file_name",
@@ -169,7 +170,10 @@ def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
         field_count(F.col("line")).alias("_fields"),
     )
     typed = rows.select("*", *_typed(layout))
-    judged = with_file_verdict(typed, lines, layout.feed)
+    if files_checked:
+        judged = typed.withColumn("header_ok", F.lit(True))
+    else:
+        judged = with_file_verdict(typed, lines, layout.feed)
     return judged.select(
         "file_name",
         "line_no",
@@ -182,9 +186,13 @@ def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     )
 
 
-def clean_rows(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+def clean_rows(lines: DataFrame, layout: FeedLayout, files_checked: bool = False) -> DataFrame:
     """Typed rows of the lines that pass every check, with their delivery columns."""
-    return classify_lines(lines, layout).where(F.col("reason").isNull()).drop("reason")
+    return (
+        classify_lines(lines, layout, files_checked)
+        .where(F.col("reason").isNull())
+        .drop("reason")
+    )
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
