@@ -355,3 +355,23 @@ def membership_changes(stored, lines, terms=("Poland", "France")):
                 out.append((i, cut, prev_country, country, "entered" if now_in else "left"))
             prev_country, prev_in = country, now_in
     return out, ambiguous
+
+
+def country_changes(lines):
+    per = {}
+    for order, t in clean_versions(lines, "clients"):
+        if t[0] is None:
+            continue
+        k = (t[0], order[0])
+        if k not in per or order[1:] > per[k][0]:
+            per[k] = (order[1:], t[5])
+    by_id = defaultdict(list)
+    for (i, cut), (_, country) in per.items():
+        by_id[i].append((cut, country))
+    out = []
+    for i, versions in by_id.items():
+        versions.sort(key=lambda x: x[0])
+        for prev, cur in zip(versions, versions[1:]):
+            if prev[1] != cur[1]:
+                out.append((i, cur[0], prev[1], cur[1]))
+    return out
