@@ -122,18 +122,18 @@ def rejected_files(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Files whose lines cannot be trusted by position: ``file_name``.
 
     A file is rejected when its line 1 is not the declared header, or when it
-    has no line 1 at all. Only two narrow columns are scanned, and the result
-    holds one row per rejected file, which is normally a handful.
+    has no line 1 at all. One grouped pass over three narrow columns (a partial
+    aggregate per task, so a huge file costs one small row per task); the
+    result holds one row per rejected file, normally a handful.
     """
     src = lines if feed is None else lines.where(F.col("feed") == feed)
-    bad_header = header_check(src).where(~F.col("header_ok")).select("file_name")
-    no_header = (
-        src.groupBy("file_name")
-        .agg(F.bool_or(F.col("line_no") == 1).alias("_has_header"))
-        .where(~F.col("_has_header"))
-        .select("file_name")
+    per_file = src.groupBy("file_name").agg(
+        F.any_value("feed").alias("feed"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
     )
-    return bad_header.unionByName(no_header)
+    return per_file.where(
+        F.col("_header").isNull() | ~header_names_ok(F.col("_header"), F.col("feed"))
+    ).select("file_name")
 
 
 def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None
     are broadcast, so the line table is never shuffled for this test. Beyond
     that bound Spark plans an ordinary join.
     """
-    rejected = rejected_files(lines, feed).distinct().withColumn("_rejected", F.lit(True))
+    rejected = rejected_files(lines, feed).withColumn("_rejected", F.lit(True))
     if rejected.count() <= MAX_BROADCAST_FILES:
         rejected = F.broadcast(rejected)
     return rows.join(rejected, "file_name", "left").withColumn(

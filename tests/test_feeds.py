@@ -44,6 +44,7 @@ def crafted(spark):
         ("f1.csv", "financial", 6, "20,jcb,123,EUR,false"),
         ("f2.csv", "financial", 1, "id,cc_n,cc_t,cc_mc,a,ac_t"),
         ("f2.csv", "financial", 2, "21,jcb,123,EUR,true,L"),
+        ("f3.csv", "financial", 2, "22,jcb,124,EUR,true,L"),
     ]
     cut = dt.datetime(2026, 1, 5)
     data = [(f, fd, cut, cut, n, line) for f, fd, n, line in lines]
@@ -104,6 +105,7 @@ def test_crafted_reasons(spark, crafted):
     assert got[("f1.csv", 3)] == "bad_cc_n"
     assert got[("f1.csv", 4)] == "bad_cc_n"
     assert got[("f2.csv", 2)] == "bad_header"
+    assert got[("f3.csv", 2)] == "bad_header"
     assert ("c1.csv", 2) not in got and ("f1.csv", 2) not in got and ("c1.csv", 10) not in got
 
 
