@@ -129,15 +129,25 @@ def pattern_is_valid(pattern: Column) -> Column:
     return compiled.isNotNull()
 
 
-def term_matches(value: Column, mode: Column, term: Column) -> Column:
+def term_matches(
+    value: Column,
+    mode: Column,
+    term: Column,
+    value_upper: Column | None = None,
+    term_upper: Column | None = None,
+) -> Column:
     """Column test of one (mode, term) pair against a value, for term tables.
 
     mode 'contains': the upper-cased value holds the upper-cased term.
     mode 'regex': the pattern is found with case folding.
     A NULL term (an empty request) or an empty term keeps every non-NULL value.
+    ``value_upper`` and ``term_upper`` may carry the upper-cased texts already
+    computed once per row, so a join testing many pairs does not redo them.
     """
     keep_all = term.isNull() | (term == "")
-    contains = upper_full(value).contains(upper_full(term))
+    value_upper = upper_full(value) if value_upper is None else value_upper
+    term_upper = upper_full(term) if term_upper is None else term_upper
+    contains = value_upper.contains(term_upper)
     regex = F.regexp_like(value, F.concat(F.lit(CASE_INSENSITIVE_UNICODE), term))
     return value.isNotNull() & (
         keep_all | F.when(mode == "regex", regex).otherwise(contains)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import schemas, workspace
-from cardflow.functions.text import pattern_is_valid, term_matches
+from cardflow.functions.text import pattern_is_valid, term_matches, upper_full
 from cardflow.operators import joins
 from cardflow.sources import tables
 
@@ -82,16 +82,19 @@ def matching_countries(countries: DataFrame, terms: DataFrame) -> DataFrame:
     arrive, and no pass ever shuffles the countries against the terms.
     """
     numbered, passes = _spread_over_passes(terms)
+    # Upper-case each country and each term once, not once per tested pair.
+    countries = countries.select("country", upper_full(F.col("country")).alias("_country_upper"))
+    numbered = numbered.withColumn("_term_upper", upper_full(F.col("term")))
     if passes > 1:
         # Several passes read the distinct countries again and again: write them once.
         countries = workspace.cut_lineage(countries)
+    test = term_matches(
+        F.col("country"), F.col("mode"), F.col("term"), F.col("_country_upper"), F.col("_term_upper")
+    )
     parts = []
     for i in range(passes):
         chunk = F.broadcast(numbered.where(F.col("_pass") == i).drop("_pass"))
-        parts.append(
-            countries.join(chunk, term_matches(F.col("country"), F.col("mode"), F.col("term")))
-            .select("request_id", "country")
-        )
+        parts.append(countries.join(chunk, test).select("request_id", "country"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
