@@ -135,3 +135,107 @@ SELECT file_name, other AS original_file_name
 FROM copies
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY other_arrived, other) = 1
 """
+
+
+def parsed_lines_sql(feed: str) -> str:
+    """DuckDB SQL reading one feed's data lines by the same rules as ``feed.parse_lines``.
+
+    Columns: the delivery columns, ``n_fields``, ``raw_<field>`` (text, NULL when
+    empty) and the typed ``<field>`` of the feed's layout, in declared order.
+    """
+    layout = schemas.LAYOUTS[feed]
+    raw_cols, typed_cols = [], []
+    for i, (name, kind) in enumerate(layout.fields, start=1):
+        v = f"v[{i}]"
+        raw_cols.append(f"{v} AS raw_{name}")
+        if kind == schemas.LONG:
+            typed = f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+        elif kind == schemas.BOOLEAN:
+            typed = f"CASE lower({v}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+        elif kind == schemas.TIMESTAMP:
+            typed = (
+                f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST({v} AS TIMESTAMP) "
+                f"WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                f"THEN TRY_CAST(replace({v}, 'T', ' ') AS TIMESTAMP) END"
+            )
+        else:
+            typed = v
+        typed_cols.append(f"{typed} AS {name}")
+    return f"""
+SELECT file_name, line_no, feed, line, cut_at, arrived_at, len(raw) AS n_fields,
+       {", ".join(raw_cols)}, {", ".join(typed_cols)}
+FROM (SELECT *,
+             list_transform(raw, lambda f: CASE WHEN f = '' THEN NULL
+                 WHEN f[1] = '"' THEN nullif(replace(regexp_extract(f, '^"((?:[^"\\\\]|\\\\.)*)"', 1), '\\"', '"')
+                                            || regexp_extract(f, '^"(?:[^"\\\\]|\\\\.)*"(.*)$', 1), '')
+                 ELSE f END) AS v
+      FROM (SELECT *, regexp_extract_all(',' || line, ',("(?:[^"\\\\]|\\\\.)*"[^,]*|[^,]*)', 1) AS raw
+            FROM feed_lines
+            WHERE feed = '{feed}' AND line_no > 1 AND line <> ''))
+"""
+
+
+def _reason_sql(feed: str) -> str:
+    layout = schemas.LAYOUTS[feed]
+    checks = [f"WHEN n_fields <> {layout.width} THEN 'field_count'"] + [
+        f"WHEN raw_{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'"
+        for name in layout.typed_fields()
+    ]
+    return "CASE WHEN NOT header_ok THEN 'bad_header' " + " ".join(checks) + " END"
+
+
+# Per file: true when line 1 names the declared columns in order (files without line 1 fail).
+FILE_VERDICT_SQL = """
+SELECT file_name,
+       coalesce(max(CASE WHEN line_no = 1 THEN
+           array_to_string(list_transform(string_split(line, ','), lambda x: lower(trim(x))), ',')
+           = CASE feed WHEN 'clients' THEN 'id,first_name,last_name,email,gender,country,phone,birthdate'
+                       WHEN 'financial' THEN 'id,cc_t,cc_n,cc_mc,a,ac_t' END END), false) AS header_ok
+FROM feed_lines GROUP BY file_name
+"""
+
+
+def classified_lines_sql(feed: str) -> str:
+    """DuckDB SQL of one feed's data lines with their quarantine ``reason`` (NULL when clean)."""
+    return f"""
+SELECT p.*, {_reason_sql(feed)} AS reason
+FROM ({parsed_lines_sql(feed)}) p JOIN ({FILE_VERDICT_SQL}) v USING (file_name)
+"""
+
+
+CLIENT_RECORDS_SQL = f"""
+SELECT file_name, line_no, {", ".join(schemas.CLIENTS.names)} FROM ({parsed_lines_sql("clients")})
+"""
+
+FINANCIAL_RECORDS_SQL = f"""
+SELECT file_name, line_no, {", ".join(schemas.FINANCIAL.names)} FROM ({parsed_lines_sql("financial")})
+"""
+
+MALFORMED_FINANCIAL_SQL = f"""
+SELECT file_name, line_no, {", ".join(schemas.FINANCIAL.names)} FROM ({parsed_lines_sql("financial")})
+WHERE n_fields <> 6 OR (raw_id IS NOT NULL AND id IS NULL)
+   OR (raw_cc_n IS NOT NULL AND cc_n IS NULL) OR (raw_a IS NOT NULL AND a IS NULL)
+"""
+
+QUARANTINE_SQL = f"""
+SELECT file_name, line_no, feed, line, reason FROM ({classified_lines_sql("clients")}) WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, line_no, feed, line, reason FROM ({classified_lines_sql("financial")}) WHERE reason IS NOT NULL
+"""
+
+FILE_INVENTORY_SQL = f"""
+WITH q AS ({QUARANTINE_SQL}),
+rep AS (SELECT file_name, sum(n - 1) AS repeated_lines
+        FROM (SELECT file_name, line, count(*) AS n FROM feed_lines
+              WHERE line_no > 1 AND line <> '' GROUP BY file_name, line)
+        GROUP BY file_name)
+SELECT f.file_name, any_value(f.feed) AS feed, any_value(f.cut_at) AS cut_at,
+       any_value(f.arrived_at) AS arrived_at,
+       count(*) FILTER (WHERE f.line_no > 1 AND f.line <> '') AS data_lines,
+       count(*) FILTER (WHERE f.line_no > 1 AND f.line = '') AS blank_lines,
+       CAST(coalesce(any_value(rep.repeated_lines), 0) AS BIGINT) AS repeated_lines,
+       CAST(coalesce((SELECT count(*) FROM q WHERE q.file_name = f.file_name), 0) AS BIGINT) AS quarantined_lines
+FROM feed_lines f LEFT JOIN rep USING (file_name)
+GROUP BY f.file_name
+"""

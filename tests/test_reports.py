@@ -1,4 +1,4 @@
-"""Quality reports and summaries, against reference SQL run by DuckDB and plain Python."""
+"""Quality reports, audits and summaries, against DuckDB SQL and plain Python."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 
 from cardflow import schemas
 from cardflow.operators import graph
-from cardflow.plans import basics, extract, feeds, profiling, reports
+from cardflow.plans import basics, extract, feeds, profiling, reports, snapshots
 
 import brute
 
@@ -45,6 +45,14 @@ CASES = [
     (feeds.header_report, feeds.HEADER_CHECK_SQL),
     (feeds.late_files, feeds.LATE_FILES_SQL),
     (feeds.redelivered_files, feeds.REDELIVERED_FILES_SQL),
+    (feeds.client_records, feeds.CLIENT_RECORDS_SQL),
+    (feeds.financial_records, feeds.FINANCIAL_RECORDS_SQL),
+    (feeds.malformed_financial_records, feeds.MALFORMED_FINANCIAL_SQL),
+    (feeds.quarantine_job, feeds.QUARANTINE_SQL),
+    (feeds.file_inventory, feeds.FILE_INVENTORY_SQL),
+    (snapshots.client_history, snapshots.CLIENT_HISTORY_SQL),
+    (snapshots.client_country_changes, snapshots.CLIENT_COUNTRY_CHANGES_SQL),
+    (snapshots.account_flag_changes, snapshots.ACCOUNT_FLAG_CHANGES_SQL),
 ]
 
 
