@@ -173,3 +173,17 @@ SELECT country, upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS folded
        count(*) OVER (PARTITION BY upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g'))) AS spellings
 FROM per_country
 """
+
+# Groups through shared cards, by reachability over (id, id) links of each shared card.
+# Links go both ways, so every linked id reaches itself and its group holds it.
+SHARED_CARD_GROUPS_SQL = """
+WITH RECURSIVE
+edges AS (SELECT DISTINCT id, cc_n FROM card_accounts WHERE id IS NOT NULL AND cc_n IS NOT NULL),
+links AS (SELECT a.id AS src, b.id AS dst FROM edges a JOIN edges b USING (cc_n) WHERE a.id <> b.id),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
+FROM reach GROUP BY src
+"""

@@ -53,6 +53,7 @@ CASES = [
     (snapshots.client_history, snapshots.CLIENT_HISTORY_SQL),
     (snapshots.client_country_changes, snapshots.CLIENT_COUNTRY_CHANGES_SQL),
     (snapshots.account_flag_changes, snapshots.ACCOUNT_FLAG_CHANGES_SQL),
+    (profiling.shared_card_groups, profiling.SHARED_CARD_GROUPS_SQL),
 ]
 
 
