@@ -78,18 +78,20 @@ def contains_any(c: Column, terms: Iterable[str]) -> Column:
 def validate_patterns(patterns: Iterable[str]) -> list[str]:
     """Compile every pattern as a Java regular expression; raise ValueError on the first bad one.
 
-    Runs before any data is read, so a bad request fails fast.
+    Runs before any data is read, so a bad request fails fast. The patterns are
+    the caller's argument list; they are compiled by the same JVM regex engine
+    the filter uses, through one small Spark query.
     """
     patterns = check_terms(patterns, "patterns")
+    if not patterns:
+        return patterns
     spark = SparkSession.getActiveSession()
     if spark is None:
         raise RuntimeError("an active SparkSession is needed to check patterns")
-    compiler = spark.sparkContext._jvm.java.util.regex.Pattern
-    for p in patterns:
-        try:
-            compiler.compile(CASE_INSENSITIVE_UNICODE + p)
-        except Exception as exc:
-            raise ValueError(f"not a valid regular expression: {p!r}") from exc
+    checked = spark.createDataFrame([(i, p) for i, p in enumerate(patterns)], "i int, p string")
+    bad = checked.where(~pattern_is_valid(F.col("p"))).orderBy("i").limit(1).collect()
+    if bad:
+        raise ValueError(f"not a valid regular expression: {bad[0]['p']!r}")
     return patterns
 
 
