@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from cardflow.plans.extract import run_extract_job
@@ -25,7 +26,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--regex", action="store_true", help="treat the terms as regular expressions")
     parser.add_argument("--preview", type=int, default=0, help="rows to print after writing")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("client-accounts-extract").getOrCreate()
+    conf = SparkConf()
+    # A batch job needs no web page; a caller who wants one passes --conf spark.ui.enabled=true.
+    if not conf.contains("spark.ui.enabled"):
+        conf.set("spark.ui.enabled", "false")
+    spark = SparkSession.builder.appName("client-accounts-extract").config(conf=conf).getOrCreate()
     run_extract_job(
         spark,
         args.clients_csv,
