@@ -1,0 +1 @@
+"""Column expressions: strict field readers and case-insensitive text tests."""

@@ -1,0 +1 @@
+"""Structured Streaming loads of landing feed files."""
