@@ -129,18 +129,18 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_request_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all valid requests and write each request's rows to its own folder.
+    """Validate all requests, run the valid ones and write each request's rows to its own folder.
 
-    Layout: ``<output_dir>/request_id=<id>/``, so one request can be read alone.
+    Layout: ``<output_dir>/request_id=<id>/``, so one request can be read alone;
+    the verdict of every request, invalid ones with their reason, goes to
+    ``<output_dir>/_validation`` (a hidden folder, so readers of the rows skip it).
     Returns the written rows.
     """
     out = output_dir or workspace.new_folder(spark, "requests")
-    rows = run_requests(
-        tables.requests(spark, tables_dir),
-        tables.clients(spark, tables_dir),
-        tables.accounts(spark, tables_dir),
-    )
+    requests = tables.requests(spark, tables_dir)
+    rows = run_requests(requests, tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir))
     rows.write.mode("overwrite").partitionBy("request_id").parquet(out)
+    validate(requests).write.mode("overwrite").parquet(f"{out}/_validation")
     return spark.read.schema(rows.schema).parquet(out).select("request_id", *schemas.EXTRACT_COLUMNS)
 
 

@@ -141,3 +141,10 @@ def test_counts(spark, request, folder):
         valid = expected_verdict(q["terms"], q["mode"]) is None
         expected = (valid, len(mine), len({r[1] for r in mine}), sum(1 for r in mine if r[7] is True))
         assert got[q["request_id"]] == expected
+
+
+def test_batch_reports_invalid_requests_beside_the_rows(spark, small, scratch):
+    rows = requests.run_request_batch(spark, small, scratch)
+    report = {r.request_id: r.reason for r in spark.read.parquet(f"{scratch}/_validation").collect()}
+    invalid = {i for i, why in report.items() if why is not None}
+    assert invalid and not invalid & {r.request_id for r in rows.collect()}
