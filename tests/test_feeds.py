@@ -191,3 +191,12 @@ def test_redelivered_and_late_files_on_made_up_deliveries(spark):
     assert redelivered == {("b", "a"), ("d", "a")}
     late = {r.file_name: r.overtaken_by for r in files.late_files(lines).collect()}
     assert late == {"a": 1, "b": 1, "c": 1, "d": 1}
+
+
+def test_redelivered_files_can_be_skipped(spark, small):
+    lines = tables.feed_lines(spark, small)
+    again = {r.file_name for r in files.redelivered_files(lines).collect()}
+    assert again
+    kept = {r.file_name for r in files.skip_redelivered(lines).select("file_name").distinct().collect()}
+    every = {r.file_name for r in lines.select("file_name").distinct().collect()}
+    assert kept == every - again
