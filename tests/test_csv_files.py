@@ -114,3 +114,34 @@ def test_line_tables_and_files_give_the_same_extract(spark, small, scratch):
     clients = [dict(zip(brute.CLIENT_FIELDS, r[2:])) for r in brute.scan(raw, "clients")]
     accounts = [dict(zip(brute.FIN_FIELDS, r[2:])) for r in brute.scan(raw, "financial")]
     assert got == brute.multiset(brute.extract(clients, accounts, ["Poland", "France"]))
+
+
+def test_job_with_patterns_and_a_preview(spark, delivered, capsys):
+    out = f"{delivered}/out"
+    result = run_extract_job(
+        spark, f"{delivered}/in/clients", f"{delivered}/in/financial", out, ["^pol", "ance $"],
+        regex=True, preview_rows=3,
+    )
+    assert {r.id for r in result.collect()} == {1, 4}
+    assert "credit_card_type" in capsys.readouterr().out
+
+
+def test_job_refuses_a_bad_pattern_before_writing(spark, delivered):
+    out = f"{delivered}/out"
+    with pytest.raises(ValueError):
+        run_extract_job(spark, f"{delivered}/in/clients", f"{delivered}/in/financial", out, ["("], regex=True)
+    assert not os.path.exists(out)
+
+
+def test_command_line(spark, delivered):
+    from cardflow.__main__ import main
+
+    out = f"{delivered}/cli"
+    main([
+        "--clients_csv", f"{delivered}/in/clients",
+        "--financial_csv", f"{delivered}/in/financial",
+        "--list_countries", "Poland", "France",
+        "--output", out,
+    ])
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{out}/part-*"))
+    assert text.count("\n") == 6 and "ann@x.test" in text
