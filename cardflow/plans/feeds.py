@@ -45,8 +45,12 @@ def split_clean_and_quarantine(lines: DataFrame, output_dir: str) -> dict[str, s
     written = {}
     for layout in schemas.LAYOUTS.values():
         path = f"{output_dir.rstrip('/')}/{layout.feed}"
-        classified = feed.classify_lines(lines, layout).withColumn(
-            "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+        clean = F.col("reason").isNull()
+        classified = (
+            feed.classify_lines(lines, layout)
+            .withColumn("status", F.when(clean, "clean").otherwise("quarantined"))
+            # Clean rows are kept typed; only quarantined ones need their raw text.
+            .withColumn("line", F.when(~clean, F.col("line")))
         )
         classified.write.mode("overwrite").partitionBy("status").parquet(path)
         written[layout.feed] = path
