@@ -50,6 +50,25 @@ def hot_keys(big: DataFrame, key: str | Sequence[str], rows_per_task: int = ROWS
     )
 
 
+def _counted_hot_keys(
+    big: DataFrame, keys: list[str], rows_per_task: int
+) -> tuple[DataFrame, int]:
+    """The hot keys, counted once, and their number.
+
+    The key pass runs once: its small result is kept cached while it is used
+    by both sides of the join (and released at once when there is no hot key),
+    and it is marked for broadcast when the count proves it small.
+    """
+    hot = hot_keys(big, keys, rows_per_task).cache()
+    found = hot.count()
+    if found == 0:
+        hot.unpersist()
+        return hot, 0
+    if found <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    return hot, found
+
+
 def salted_inner_join(
     small: DataFrame,
     big: DataFrame,
@@ -61,12 +80,9 @@ def salted_inner_join(
     Output columns: the keys, then the other columns of ``small``, then those of ``big``.
     """
     keys = _keys(key)
-    hot = hot_keys(big, keys, rows_per_task)
-    found = hot.count()
+    hot, found = _counted_hot_keys(big, keys, rows_per_task)
     if found == 0:
         return small.join(big, keys, "inner")
-    if found <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(hot)
     big_cols = [c for c in big.columns if c not in keys]
     small_cols = [c for c in small.columns if c not in keys]
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
@@ -96,12 +112,9 @@ def salted_anti_join(
     """
     keys = _keys(key)
     small_keys = small.select(*keys).distinct()
-    hot = hot_keys(big, keys, rows_per_task)
-    found = hot.count()
+    hot, found = _counted_hot_keys(big, keys, rows_per_task)
     if found == 0:
         return big.join(small_keys, keys, "left_anti")
-    if found <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = big.join(hot, keys, "left").select(
         *big.columns,
