@@ -139,12 +139,17 @@ def rejected_files(lines: DataFrame, feed: str | None = None) -> DataFrame:
 def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None) -> DataFrame:
     """``rows`` (with ``file_name``) plus ``header_ok``, false for lines of rejected files.
 
-    The rejected files are counted first; up to ``MAX_BROADCAST_FILES`` of them
-    are broadcast, so the line table is never shuffled for this test. Beyond
-    that bound Spark plans an ordinary join.
+    The rejected files are listed and counted once (the small list stays
+    cached while it is used). With none, no join is planned at all; up to
+    ``MAX_BROADCAST_FILES`` of them are broadcast, so the line table is never
+    shuffled for this test; beyond that bound Spark plans an ordinary join.
     """
-    rejected = rejected_files(lines, feed).withColumn("_rejected", F.lit(True))
-    if rejected.count() <= MAX_BROADCAST_FILES:
+    rejected = rejected_files(lines, feed).withColumn("_rejected", F.lit(True)).cache()
+    found = rejected.count()
+    if found == 0:
+        rejected.unpersist()
+        return rows.withColumn("header_ok", F.lit(True))
+    if found <= MAX_BROADCAST_FILES:
         rejected = F.broadcast(rejected)
     return rows.join(rejected, "file_name", "left").withColumn(
         "header_ok", F.col("_rejected").isNull()
