@@ -49,3 +49,28 @@ def test_request_terms_are_the_broadcast_side(spark, small):
     countries = requests.tables.clients(spark, small).select("country").distinct()
     text = plan_text(requests.matching_countries(countries, reqs))
     assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
+
+
+def test_hot_ids_are_joined_on_id_and_salt(spark, small):
+    from cardflow.operators import transforms
+
+    clients = requests.tables.clients(spark, small)
+    accounts = requests.tables.accounts(spark, small)
+    text = plan_text(transforms.attach_accounts(clients, accounts, rows_per_task=50))
+    assert "_salt" in text and "explode(sequence" in text
+    assert "CartesianProduct" not in text
+
+
+def test_without_rejected_files_no_verdict_join_is_planned(spark):
+    import datetime as dt
+
+    from cardflow import schemas
+    from cardflow.sources import feed
+
+    cut = dt.datetime(2026, 1, 5)
+    # Made-up delivery with a correct header.
+    rows = [("a.csv", "financial", cut, cut, 1, "id,cc_t,cc_n,cc_mc,a,ac_t"),
+            ("a.csv", "financial", cut, cut, 2, "1,visa,1,EUR,true,M")]
+    lines = spark.createDataFrame(rows, schemas.FEED_LINE_SCHEMA)
+    text = plan_text(feed.classify_lines(lines, schemas.FINANCIAL))
+    assert "Join" not in text
