@@ -11,7 +11,9 @@ long chains each round. Labels start as the ids themselves and only ever take
 the value of another id of the same group and only decrease, so the loop ends,
 and when nothing changes every group carries its smallest id. Every round is
 checkpointed to the shared checkpoint folder: the plan stays short and a lost
-executor costs one round. The number of rounds grows with the logarithm of the
+executor costs one round. Every join is salted on its hot keys, so one card held
+by very many ids, or one group holding a large share of all ids, is spread over
+several tasks. The number of rounds grows with the logarithm of the
 longest chain of shared cards, not with the data size.
 """
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow import workspace
+from cardflow.operators import joins
 
 
 def linking_edges(df: DataFrame, node: str = "id", link: str = "cc_n") -> DataFrame:
@@ -30,36 +33,43 @@ def linking_edges(df: DataFrame, node: str = "id", link: str = "cc_n") -> DataFr
     return pairs.join(shared.select(link), link, "left_semi")
 
 
-def connected_groups(df: DataFrame, node: str = "id", link: str = "cc_n") -> DataFrame:
+def connected_groups(
+    df: DataFrame, node: str = "id", link: str = "cc_n", rows_per_task: int | None = None
+) -> DataFrame:
     """One row per node in a group of at least two: ``node, group_id, group_size``.
 
-    ``group_id`` is the smallest node of the group.
+    ``group_id`` is the smallest node of the group. ``rows_per_task`` bounds the
+    rows of one key a join task takes (see ``operators.joins``).
     """
+    per_task = rows_per_task or joins.ROWS_PER_TASK
     edges = workspace.cut_lineage(linking_edges(df, node, link))
     labels = workspace.cut_lineage(
         edges.select(node).distinct().withColumn("label", F.col(node))
     )
     while True:
         link_labels = (
-            edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
+            joins.salted_inner_join(labels, edges, node, per_task)
+            .groupBy(link)
+            .agg(F.min("label").alias("link_label"))
         )
         proposed = (
-            edges.join(link_labels, link).groupBy(node).agg(F.min("link_label").alias("proposed"))
+            joins.salted_inner_join(link_labels, edges, link, per_task)
+            .groupBy(node)
+            .agg(F.min("link_label").alias("proposed"))
         )
         spread = labels.join(proposed, node, "left").select(
             node,
             F.col("label").alias("old_label"),
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("spread"),
         )
-        # Jump: an id may take the label its current label already reached.
+        # Jump: an id takes the label its current label already reached. Every label is
+        # the id of a node of the graph, so the inner join keeps every node.
         targets = spread.select(F.col(node).alias("spread"), F.col("spread").alias("_jump"))
         updated = workspace.cut_lineage(
-            spread.join(targets, "spread", "left").select(
+            joins.salted_inner_join(targets, spread, "spread", per_task).select(
                 node,
                 "old_label",
-                F.least(F.col("spread"), F.coalesce(F.col("_jump"), F.col("spread"))).alias(
-                    "new_label"
-                ),
+                F.least(F.col("spread"), F.col("_jump")).alias("new_label"),
             )
         )
         changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
@@ -67,6 +77,6 @@ def connected_groups(df: DataFrame, node: str = "id", link: str = "cc_n") -> Dat
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
+    return joins.salted_inner_join(sizes, labels, "label", per_task).select(
         node, F.col("label").alias("group_id"), "group_size"
     )

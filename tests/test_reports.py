@@ -108,6 +108,17 @@ def test_shared_card_groups(spark, request, folder):
     assert got == brute.multiset(brute.components(brute.load(path, "card_accounts")))
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_shared_card_groups_with_hot_keys_salted(spark, request, folder):
+    from cardflow.sources import tables
+
+    path = request.getfixturevalue(folder)
+    got = Counter(
+        tuple(r) for r in graph.connected_groups(tables.accounts(spark, path), rows_per_task=2).collect()
+    )
+    assert got == brute.multiset(brute.components(brute.load(path, "card_accounts")))
+
+
 def test_groups_follow_long_chains(spark):
     # Made-up chain: id i shares card 1000+i with id i+1, so all 30 ids form one group.
     rows = [(i, 1000 + i) for i in range(30)] + [(i + 1, 1000 + i) for i in range(30)]
