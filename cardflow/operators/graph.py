@@ -46,14 +46,17 @@ def connected_groups(
     labels = workspace.cut_lineage(
         edges.select(node).distinct().withColumn("label", F.col(node))
     )
+    # The edges never change between rounds, so their hot keys are found once.
+    hot_nodes = joins.counted_hot_keys(edges, node, per_task)
+    hot_links = joins.counted_hot_keys(edges, link, per_task)
     while True:
         link_labels = (
-            joins.salted_inner_join(labels, edges, node, per_task)
+            joins.join_with_hot_keys(labels, edges, node, hot_nodes)
             .groupBy(link)
             .agg(F.min("label").alias("link_label"))
         )
         proposed = (
-            joins.salted_inner_join(link_labels, edges, link, per_task)
+            joins.join_with_hot_keys(link_labels, edges, link, hot_links)
             .groupBy(node)
             .agg(F.min("link_label").alias("proposed"))
         )

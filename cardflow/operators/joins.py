@@ -81,7 +81,21 @@ def salted_inner_join(
     """
     keys = _keys(key)
     hot, found = _counted_hot_keys(big, keys, rows_per_task)
-    if found == 0:
+    return join_with_hot_keys(small, big, keys, hot if found else None)
+
+
+def counted_hot_keys(big: DataFrame, key: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK):
+    """Hot keys of ``big`` for reuse across several joins on the same table, or None when none."""
+    hot, found = _counted_hot_keys(big, _keys(key), rows_per_task)
+    return hot if found else None
+
+
+def join_with_hot_keys(
+    small: DataFrame, big: DataFrame, key: str | Sequence[str], hot: DataFrame | None
+) -> DataFrame:
+    """The salted inner join for hot keys found beforehand (a plain join when ``hot`` is None)."""
+    keys = _keys(key)
+    if hot is None:
         return small.join(big, keys, "inner")
     big_cols = [c for c in big.columns if c not in keys]
     small_cols = [c for c in small.columns if c not in keys]
