@@ -72,7 +72,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, cosine: float = LEAST_COSINE) ->
     return i[close], j[close]
 
 
-def _smallest_reachable(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def smallest_reachable(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes the smallest one that links lead to."""
     label = np.arange(count)
     while True:
@@ -138,7 +138,7 @@ def near_duplicates(
             np.add.at(links, j, copies[i])
             some = links > 0
             found.append(pd.DataFrame({
-                "first_id": ids[some], "links": links[some], "near": ids[_smallest_reachable(len(ids), i, j)][some],
+                "first_id": ids[some], "links": links[some], "near": ids[smallest_reachable(len(ids), i, j)][some],
             }))
         return pd.concat(found)
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import bpe, language, near_vectors, packing, secret_scan
+from cardflow.llm import bpe, language, near_vectors, packing, repeats, secret_scan, similar
 from cardflow.sources import tables
 
 
@@ -80,3 +80,17 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return similar.similar_groups(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur elsewhere."""
+    return repeats.without_repeats(documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -39,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 _CODE = np.where(_SEPARATOR, np.uint64(0), mix(_LOWER.astype(np.uint64) + np.uint64(1)))
 
 # Bytes that are hashed together, so that working arrays stay small.
-_PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 20
 
 
 def _powers(base: np.uint64, count: int) -> np.ndarray:
@@ -71,7 +71,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found, places, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while begin < len(data):
         # A piece ends at the first separator after its usual size; the data ends in one.
-        end = min(begin + _PIECE_BYTES, len(data) - 1)
+        end = min(begin + PIECE_BYTES, len(data) - 1)
         end += int(np.argmax(gap[end:])) + 1
         hashes, at = _hash_piece(data[begin:end], gap[begin:end])
         found.append(hashes)
@@ -86,7 +86,7 @@ def _hash_piece(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at, end = edge[::2], edge[1::2]
     if not len(at):
         return np.zeros(0, dtype=np.uint64), at
-    up, down = _place_factors(-(-len(data) // _PIECE_BYTES) * _PIECE_BYTES * 2)
+    up, down = place_factors(-(-len(data) // PIECE_BYTES) * PIECE_BYTES * 2)
     # A byte counts by its place in the piece; the word's own place is divided out again.
     terms = np.take(_CODE, data)
     terms *= up[: len(data)]
@@ -95,7 +95,7 @@ def _hash_piece(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 @functools.lru_cache(maxsize=2)
-def _place_factors(count: int) -> tuple[np.ndarray, np.ndarray]:
+def place_factors(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     return _powers(_BASE, count), _powers(np.uint64(pow(int(_BASE), -1, 1 << 64)), count)
 
