@@ -16,9 +16,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm import batches
@@ -125,6 +126,34 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = T
     return LanguageModel(packed[chosen], languages, (whiten @ solved).astype(np.float32))
 
 
+def _answers(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
+    """Language and score of each text, some at a time."""
+    found, scores = [], []
+    for begin in range(0, len(texts), _ROWS):
+        some = texts[begin:begin + _ROWS]
+        known = [bool(model.languages) and t is not None and _LETTER(t) is not None for t in some]
+        if not any(known):
+            found += [UNKNOWN] * len(some)
+            scores += [0.0] * len(some)
+            continue
+        values = model.outputs(presence(some))
+        best = values.argmax(axis=1)
+        clear = np.clip((values.max(axis=1).astype(float) + 1) / 2, 0, 1)
+        found += [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
+        scores += [float(c) if k else 0.0 for c, k in zip(clear, known)]
+    return found, scores
+
+
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """The language of a text, as in ``identify``."""
+
+    @F.pandas_udf("string")
+    def run(column: pd.Series) -> pd.Series:
+        return pd.Series(_answers([t if isinstance(t, str) else None for t in column], model)[0], dtype="object")
+
+    return run(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score``: the language of every whole text, and how clearly (0 to 1).
 
@@ -134,21 +163,7 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
 
     def run(parts):
         for part in batches.text_slices(parts):
-            for begin in range(0, part.num_rows, _ROWS):
-                some = part.slice(begin, _ROWS)
-                texts = some.column(1).to_pylist()
-                if not model.languages:
-                    yield batches.rows(_SCORED, some.column(0), [UNKNOWN] * len(texts), [0.0] * len(texts))
-                    continue
-                values = model.outputs(presence(texts))
-                best = values.argmax(axis=1)
-                score = np.clip((values.max(axis=1).astype(float) + 1) / 2, 0, 1)
-                known = [t is not None and _LETTER(t) is not None for t in texts]
-                yield batches.rows(
-                    _SCORED, some.column(0),
-                    [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
-                    [float(s) if k else 0.0 for s, k in zip(score, known)],
-                )
+            yield batches.rows(_SCORED, part.column(0), *_answers(part.column(1).to_pylist(), model))
 
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return source.mapInArrow(run, "doc_id long, lang_pred string, score double")

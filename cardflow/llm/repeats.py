@@ -192,6 +192,31 @@ def _spans_of(rows: pa.RecordBatch):
     )
 
 
+def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
+    """Overlapping and touching spans joined, in order."""
+    out: list[tuple[int, int]] = []
+    for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
+        if out and begin <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((begin, end))
+    return out
+
+
+def _outside(data: np.ndarray, spans: list[tuple[int, int]]) -> bytes:
+    edges = [0, *(x for span in spans for x in span), len(data)]
+    return b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
+
+
+def _with_spans(every: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The rows with a column ``spans``. Ids may repeat, so a document is known by id and text."""
+    source = every.withColumn("doc", F.xxhash64(doc_id, text))
+    spans = repeated_spans(source.select("doc", F.col(text).alias("text"))).groupBy("doc").agg(
+        F.collect_set(F.struct("begin", "end")).alias("spans")
+    )
+    return source.join(spans, "doc", "left").drop("doc")
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, spans, kept``: every text without its repeated passages.
 
@@ -199,31 +224,44 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     which may cut a character. A null text is empty. A row that occurs twice repeats itself
     and loses all that is long enough. Other columns are not used.
     """
-    every = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    # Ids may repeat, so a document is known by its id and text.
-    source = every.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
-    spans = repeated_spans(source.select("doc", "text")).groupBy("doc").agg(
-        F.collect_set(F.struct("begin", "end")).alias("spans")
-    )
 
     def remove(parts):
         for part in batches.text_slices(parts):
             out = []
             for key, data, own in zip(part.column(0).to_pylist(), _bytes(part.column(1)), part.column(2).to_pylist()):
-                merged: list[list[int]] = []
-                for begin, end in sorted((s["begin"], s["end"]) for s in own or ()):
-                    if merged and begin <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], end)
-                    else:
-                        merged.append([begin, end])
-                edges = [0, *(x for span in merged for x in span), len(data)]
-                kept = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
+                spans = _merged(own)
+                kept = _outside(data, spans)
                 out.append((
-                    key, len(data), len(data) - len(kept), [{"begin": a, "end": b} for a, b in merged], kept
+                    key, len(data), len(data) - len(kept), [{"begin": a, "end": b} for a, b in spans], kept
                 ))
             yield batches.rows(_KEPT, *zip(*out))
 
-    return source.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+    every = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return _with_spans(every, "doc_id", "text").select("doc_id", "text", "spans").mapInArrow(
         remove,
         "doc_id long, n_bytes long, n_removed long, spans array<struct<begin: long, end: long>>, kept binary",
     )
+
+
+def cleaned(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with repeated passages taken out of the texts; all columns and rows stay.
+
+    Characters that a passage cuts go with it. Null texts and texts without repeats are unchanged.
+    """
+    # Columns are numbered meanwhile, so that theirs and the spans' names cannot clash.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    at = docs.columns.index(text)
+
+    def remove(parts):
+        for part in batches.text_slices(parts, names[at]):
+            texts = [
+                t if not own else _outside(data, _merged(own)).decode("utf-8", "ignore")
+                for t, data, own in zip(part.column(at).to_pylist(), _bytes(part.column(at)), part.column(len(names)).to_pylist())
+            ]
+            columns = part.columns[: len(names)]
+            columns[at] = pa.array(texts, columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    numbered = docs.toDF(*names)
+    found = _with_spans(numbered, names[docs.columns.index(doc_id)], names[at])
+    return found.select(*names, "spans").mapInArrow(remove, numbered.schema).toDF(*docs.columns)

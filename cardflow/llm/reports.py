@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import bpe, language, near_vectors, packing, repeats, secret_scan, similar
+from cardflow.llm import bpe, language, near_vectors, ngram_model, packing, repeats, secret_scan, similar
 from cardflow.sources import tables
 
 
@@ -29,14 +29,19 @@ def id_fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def packed(docs: DataFrame) -> DataFrame:
     """Training sequences of at most 1,024 tokens: where every piece of every document lies."""
-    pieces = packing.token_pieces(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     return packing.pack(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents packed into training sequences."""
+    return packed(documents(spark, folder))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts and spans of the known forms, and all spans."""
     docs = documents(spark, folder)
@@ -94,3 +99,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a word model of four fifths of them."""
+    docs = documents(spark, folder).withColumn("learn", id_fold(F.col("doc_id"), 5) != 1)
+    return ngram_model.score(docs.select("doc_id", "text", "learn"), "learn").select(
+        "doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score",
+    )
