@@ -32,6 +32,8 @@ from cardflow.llm.words import PIECE_BYTES, mix, place_factors
 
 REPEAT_BYTES = 200
 _GRAM = 16
+# Documents whose ids are sent to every task, at most; with more, all texts are shuffled instead.
+BROADCAST_IDS = 2_000_000
 REACH = (REPEAT_BYTES - _GRAM) // 2
 # Bytes from a sampled position on that every repeated string through it holds.
 _SHARED = REPEAT_BYTES - REACH + 1
@@ -118,8 +120,9 @@ def repeated_spans(source: DataFrame) -> DataFrame:
 
     sampled = source.mapInArrow(sample, "doc long, first long, last long, name long, stretch long")
     alike, equal = Window.partitionBy("name"), Window.partitionBy("name", "stretch")
+    # Both windows work on one shuffle by name.
     counted = (
-        sampled.withColumn("copies", F.count("*").over(equal))
+        sampled.repartition("name").withColumn("copies", F.count("*").over(equal))
         .withColumn("copy", F.row_number().over(equal.orderBy("doc", "first")))
         .withColumn("holders", F.count("*").over(alike))
         .withColumn("edge", F.min("copies").over(alike) == 1)
@@ -129,9 +132,9 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     inner = known.where("copies > 1").select("doc", F.col("first").alias("begin"), (F.col("last") + REPEAT_BYTES).alias("end"))
 
     # One of several equal stretches stands for all of them.
-    wanted = known.where("edge and copy = 1").groupBy("doc").agg(
+    wanted = workspace.cut_lineage(known.where("edge and copy = 1").groupBy("doc").agg(
         F.collect_list(F.struct("first", "last", "name", (F.col("copies") == 1).alias("open"))).alias("parts")
-    )
+    ))
 
     def cut(parts):
         for part in batches.text_slices(parts):
@@ -143,7 +146,7 @@ def repeated_spans(source: DataFrame) -> DataFrame:
             if rows:
                 yield batches.rows(_EDGES, *zip(*rows))
 
-    edges = source.join(wanted, "doc").select("doc", "text", "parts").mapInArrow(
+    edges = _only(source, wanted).join(wanted, "doc").select("doc", "text", "parts").mapInArrow(
         cut, "name long, doc long, first long, open boolean, bytes binary"
     )
     outer = edges.repartition("name").sortWithinPartitions("name").mapInArrow(
@@ -152,6 +155,12 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     return inner.unionByName(outer)
 
 
+def _only(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents that may be in ``wanted``: just these when their ids are few enough to send to every task."""
+    ids = wanted.select("doc")
+    return source.join(F.broadcast(ids), "doc", "left_semi") if ids.count() <= BROADCAST_IDS else source
+
+
 def _compare_starts(parts):
     """Spans of the open stretches' strings that another stretch of the same name holds too."""
     kept = None
