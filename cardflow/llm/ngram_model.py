@@ -38,7 +38,8 @@ _BEGIN, _END = mix(np.array([101, 102], dtype=np.uint64))
 # Logarithms from -LOWEST to 0 in steps; the code 0 stands for no probability.
 _LOWEST, _CODES = 16.0, (1 << 16) - 2
 
-_BLOCKS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("text", pa.string()), ("learn", pa.bool_())])
+_DOCS = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("learn", pa.bool_())])
+_BLOCKS = pa.schema([("block", pa.int64()), ("docs", pa.binary())])
 _LISTS = "block long, part int, words binary, counts binary, widths binary, next binary, next_counts binary"
 _LISTS_ARROW = pa.schema([("block", pa.int64()), ("part", pa.int32())] + [
     (name, pa.binary()) for name in ("words", "counts", "widths", "next", "next_counts")
@@ -64,6 +65,19 @@ def restored(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 10 ** ((codes.astype(np.float64) - 1) * (_LOWEST / _CODES) - _LOWEST), 0.0)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array of whole numbers in the smallest width that holds them, compressed."""
+    values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    head = np.array([len(values), values.itemsize], dtype="<i8").tobytes()
+    return head + (pa.compress(values.tobytes(), codec="zstd", asbytes=True) if len(values) else b"")
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    count, width = np.frombuffer(data, "<i8", 2).tolist()
+    raw = pa.decompress(data[16:], count * width, codec="zstd", asbytes=True) if count else b""
+    return np.frombuffer(raw, f"<u{width}")
+
+
 class EliasFano:
     """An ascending sequence of distinct 64-bit values in little more than its information.
 
@@ -199,22 +213,29 @@ def score(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text
     )
 
     def put_in_blocks(parts):
-        block, size = TaskContext.get().partitionId() << 32, 0
+        block, size, held = TaskContext.get().partitionId() << 32, 0, []
         for part in batches.text_slices(parts):
-            own = part.column(1).nbytes
-            if size and size + own > BLOCK_BYTES:
-                block, size = block + 1, 0
-            size += own
-            yield batches.rows(_BLOCKS, [block] * part.num_rows, *part.columns)
+            own = batches.rows(_DOCS, *part.columns)
+            if size and size + own.nbytes > BLOCK_BYTES:
+                yield batches.rows(_BLOCKS, [block], [_stored(held)])
+                block, size, held = block + 1, 0, []
+            size += own.nbytes
+            held.append(own)
+        if held:
+            yield batches.rows(_BLOCKS, [block], [_stored(held)])
 
     # Written once, so that a lost executor does not deal the texts to other blocks.
     folder = workspace.new_folder(docs.sparkSession, "model-blocks")
-    source.mapInArrow(put_in_blocks, "block long, doc_id long, text string, learn boolean").write.parquet(folder)
+    source.mapInArrow(put_in_blocks, "block long, docs binary").write.parquet(folder)
     blocks = docs.sparkSession.read.parquet(folder)
-    parts = max(1, blocks.select("block").distinct().count())
+    parts = max(1, blocks.count())
+
+    def list_words(rows):
+        for part in rows:
+            for number, docs in zip(part.column(0).to_pylist(), part.column(1)):
+                yield _lists(number, _restored(docs.as_py()))
 
-    def list_words(group: pa.Table) -> pa.Table:
-        texts = group.combine_chunks()
+    def _lists(number: int, texts: pa.Table) -> pa.RecordBatch:
         block = _Block(_column(texts, "text"))
         learned = _column(texts, "learn").to_numpy(zero_copy_only=False).astype(np.float64)
         weight = learned[block.owner]
@@ -225,30 +246,29 @@ def score(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text
         after = (block.pairs & np.uint64(0xFFFFFFFF)).astype("<u4")
         counts[begin] = 0
         rows = [
-            (texts["block"][0].as_py(), number, block.words[w].tobytes(), counts[w].tobytes(), widths[w].tobytes(),
-             after[p].tobytes(), pair_counts[p].tobytes())
-            for number, w, p in block.parts(parts)
+            (number, part, *map(packed, (block.words[w], counts[w], widths[w], after[p], pair_counts[p])))
+            for part, w, p in block.parts(parts)
         ]
-        return pa.Table.from_batches([batches.rows(_LISTS_ARROW, *zip(*rows))])
+        return batches.rows(_LISTS_ARROW, *zip(*rows))
 
     answers = workspace.cut_lineage(
-        blocks.groupBy("block").applyInArrow(list_words, _LISTS).groupBy("part").applyInArrow(_answer, _ANSWERS)
+        blocks.mapInArrow(list_words, _LISTS).groupBy("part").applyInArrow(_answer, _ANSWERS)
     )
     tokens, distinct = answers.agg(
         F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))
     ).first()
 
     def add_up(group: pa.Table, answered: pa.Table) -> pa.Table:
-        texts = group.combine_chunks()
+        texts = _restored(group["docs"][0].as_py())
         block = _Block(_column(texts, "text"))
         counts = np.zeros(len(block.words), dtype=np.int64)
         rest, after = np.zeros(len(counts), np.uint16), np.zeros(len(block.pairs), np.uint16)
         given = {row["part"]: row for row in answered.to_pylist()}
         for number, w, p in block.parts(parts):
             row = given[number]
-            counts[w] = np.frombuffer(row["counts"], "<i8")
-            rest[w] = np.frombuffer(row["rest"], "<u2")
-            after[p] = np.frombuffer(row["next"], "<u2")
+            counts[w] = unpacked(row["counts"])
+            rest[w] = unpacked(row["rest"])
+            after[p] = unpacked(row["next"])
         share = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
         pair_word = np.zeros(len(block.pairs), dtype=np.int64)
         pair_word[block.pair] = block.word
@@ -267,6 +287,19 @@ def score(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text
     )
 
 
+def _stored(docs: list[pa.RecordBatch]) -> bytes:
+    """Documents as one compressed Arrow stream."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _DOCS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        for part in docs:
+            stream.write_batch(part)
+    return sink.getvalue().to_pybytes()
+
+
+def _restored(docs: bytes) -> pa.Table:
+    return pa.ipc.open_stream(docs).read_all()
+
+
 def _column(table: pa.Table, name: str) -> pa.Array:
     column = table[name].combine_chunks()
     return column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
@@ -274,8 +307,8 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 
 def _answer(group: pa.Table) -> pa.Table:
     """Build one part of the trie from the lists of all blocks, and look each list up in it."""
-    kinds = {"words": "<u8", "counts": "<u4", "widths": "<u4", "next": "<u4", "next_counts": "<u4"}
-    lists = [{k: np.frombuffer(row[k], kind) for k, kind in kinds.items()} for row in group.select(list(kinds)).to_pylist()]
+    kinds = ["words", "counts", "widths", "next", "next_counts"]
+    lists = [{k: unpacked(row[k]) for k in kinds} for row in group.select(kinds).to_pylist()]
     every = {k: np.concatenate([x[k] for x in lists]) for k in kinds}
     words, place = np.unique(every["words"], return_inverse=True)
     counts = np.bincount(place, every["counts"], len(words)).astype(np.int64)
@@ -283,7 +316,7 @@ def _answer(group: pa.Table) -> pa.Table:
     seen = every["next_counts"] > 0
     pairs, place = np.unique(keys[seen], return_inverse=True)
     trie = Trie(words, counts, pairs, np.bincount(place, every["next_counts"][seen], len(pairs)))
-    out = [tuple(x.tobytes() for x in trie.look_up(x["words"], x["widths"], x["next"])) for x in lists]
+    out = [tuple(packed(x) for x in trie.look_up(x["words"], x["widths"], x["next"])) for x in lists]
     # The part's own totals stand in its first row.
     first = np.arange(len(lists)) == 0
     return pa.Table.from_batches([batches.rows(
