@@ -9,13 +9,14 @@ the other share at least ``m`` shingles. Each document picks its own ``m`` by es
 a longer prefix means more shingles to look up but demands more matches before a pair is
 compared in full. Two documents must share the smaller of their two numbers.
 
-1. Shingles of short prefixes in hash order are counted over all documents. The most frequent
-   ones are kept in an array of fixed size that only serves to order shingles: any order
-   gives the same groups, a good one gives few candidates.
+1. Shingles with a hash in the lower ``COUNTED`` part are counted over all documents; they are
+   enough to fill most prefixes. The most frequent ones are kept in an array of fixed size that
+   only serves to order shingles: any order gives the same groups, a good one few candidates.
 2. Prefixes in that order are listed by shingle; those in one class only are dropped.
-3. Every remaining class goes to the most shared of its shingles. Its neighbours there are
-   compared in blocks, and a task returns which belong together, not the pairs.
-4. Classes that share a shingle elsewhere and are not yet joined are compared as pairs.
+3. Every remaining class has a home, the most shared of its shingles. It also visits the
+   larger homes of classes it shares a shingle with, so any two candidates meet at a home.
+4. All that meet at a home are compared in blocks. A task returns which classes belong
+   together, not the pairs.
 
 So a large group of near copies is never expanded into all its pairs.
 """
@@ -38,23 +39,28 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 
 # Size of the array of frequent shingles, and how many are entered at most.
-ORDER_CELLS = 1 << 22
-ORDER_SHINGLES = 1 << 20
+ORDER_CELLS = 1 << 24
+ORDER_SHINGLES = 1 << 21
+# Part of the hashes whose shingles are counted. A prefix takes a quarter of a document's.
+COUNTED = 0.4
 # Most matches that a document may demand.
 MOST_MATCHES = 8
 BLOCK_CLASSES = 1_000
+# Sets that hold a shingle from which on they are counted by a matrix product.
+_MANY = 24
 # Ids that are sent to every task rather than joined, when there are no more.
 BROADCAST_IDS = 2_000_000
 
-_SETS = pa.schema([
-    ("doc_id", pa.int64()), ("class", pa.int64()), ("n_shingles", pa.int64()), ("prefix", pa.list_(pa.int64())),
-])
+_SETS = pa.schema([("doc_id", pa.int64()), ("class", pa.int64()), ("n_shingles", pa.int64())])
 _LISTED = pa.schema([("shingle", pa.int64()), ("class", pa.int64())])
 _ORDERED = pa.schema([
     ("class", pa.int64()), ("matches", pa.int64()), ("shingles", pa.list_(pa.int64())),
 ])
 
 
+_COUNTED_BELOW = np.uint64(int(COUNTED * 2**64))
+
+
 def _needed(size: int) -> int:
     """Shingles a set of this size must share with any set it links to."""
     return -(-size * LEAST_PERCENT // 100)
@@ -82,6 +88,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 def in_order(shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int, int]:
     """A set with rare shingles first, the matches it demands, and the length of its prefix."""
     level = levels[(shingles % np.uint64(len(levels))).astype(np.int64)]
+    # Shingles that were not counted come after the rare ones and before the frequent ones.
+    level = np.where(shingles < _COUNTED_BELOW, level, 1)
     order = np.argsort(level, kind="stable")
     size, needed = len(shingles), _needed(len(shingles))
     base = size - needed
@@ -103,37 +111,26 @@ def similar_groups(
 
     A text with fewer than ``width`` words has one shingle, all its words. One without words,
     or null, has none and links with nothing. Rows that repeat an id share a group. Rows with a
-    null id link others but never name a group. Other columns are not used.
+    null id take the group of an equal text and link nothing else. Other columns are not used.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def measure(parts):
         for ids, sets in _sets(parts, width):
-            prefixes = [np.sort(s)[: len(s) - _needed(len(s)) + 1] if len(s) else s for s in sets]
-            yield batches.rows(_SETS, ids, [_class_key(s) for s in sets], [len(s) for s in sets], _lists(prefixes))
+            yield batches.rows(_SETS, ids, [_class_key(s) for s in sets], [len(s) for s in sets])
 
-    measured = workspace.cut_lineage(source.mapInArrow(
-        measure, "doc_id long, class long, n_shingles long, prefix array<long>"
-    ))
+    measured = workspace.cut_lineage(source.mapInArrow(measure, "doc_id long, class long, n_shingles long"))
     classes = measured.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
-    levels = _frequent(measured)
+    levels = _frequent(source, width)
 
     def list_prefixes(parts):
-        seen: set[int] = set()
-        for _, sets in _sets(parts, width):
-            keys, found = [], []
-            for shingles in sets:
-                key = _class_key(shingles) if len(shingles) else 0
-                if not len(shingles) or key in seen:
-                    continue
-                if len(seen) >= 1_000_000:
-                    seen.clear()
-                seen.add(key)
+        for sets in _new_sets(parts, width):
+            found = []
+            for key, shingles in sets:
                 ordered, _, length = in_order(shingles, levels)
-                keys.append(np.full(length, key, dtype=np.int64))
-                found.append(ordered[:length])
-            if keys:
-                yield batches.rows(_LISTED, np.concatenate(found).view(np.int64), np.concatenate(keys))
+                found.append((np.full(length, key, dtype=np.int64), ordered[:length]))
+            keys, shingles = map(np.concatenate, zip(*found))
+            yield batches.rows(_LISTED, shingles.view(np.int64), keys)
 
     listed = source.mapInArrow(list_prefixes, "shingle long, class long")
     same = Window.partitionBy("shingle")
@@ -152,13 +149,36 @@ def similar_groups(
     )
 
 
-def _frequent(measured: DataFrame) -> np.ndarray:
-    """An array of fixed size with the logarithm of how often the most frequent shingles occur."""
-    counts = measured.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count >= 4")
+def _new_sets(parts, width: int):
+    """Slices of classes and their sets, each class once in a task as far as memory allows."""
+    seen: set[int] = set()
+    for _, sets in _sets(parts, width):
+        found = []
+        for shingles in sets:
+            key = _class_key(shingles)
+            if len(shingles) and key not in seen:
+                if len(seen) >= 1_000_000:
+                    seen.clear()
+                seen.add(key)
+                found.append((key, shingles))
+        if found:
+            yield found
+
+
+def _frequent(source: DataFrame, width: int) -> np.ndarray:
+    """An array of fixed size: 0 for rare shingles, more for the frequent ones among the counted."""
+    schema = pa.schema([("shingle", pa.int64())])
+
+    def counted(parts):
+        for sets in _new_sets(parts, width):
+            shingles = np.concatenate([s for _, s in sets])
+            yield batches.rows(schema, shingles[shingles < _COUNTED_BELOW].view(np.int64))
+
+    counts = source.mapInArrow(counted, "shingle long").groupBy("shingle").count().where("count > 1")
     top = counts.orderBy(F.desc("count")).limit(ORDER_SHINGLES).toArrow()
     levels = np.zeros(ORDER_CELLS, dtype=np.uint8)
     cells = (top["shingle"].to_numpy().view(np.uint64) % np.uint64(ORDER_CELLS)).astype(np.int64)
-    np.maximum.at(levels, cells, np.log2(np.maximum(top["count"].to_numpy(), 1)).astype(np.uint8))
+    np.maximum.at(levels, cells, 1 + np.log2(np.maximum(top["count"].to_numpy(), 1)).astype(np.uint8))
     return levels
 
 
@@ -169,7 +189,7 @@ def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np
     homes = workspace.cut_lineage(
         shared.join(holders, "shingle").groupBy("class").agg(
             F.max(F.struct("holders", "shingle")).alias("top")
-        ).select("class", F.col("top.shingle").alias("home"))
+        ).select("class", F.col("top").alias("home"))
     )
     wanted = homes.join(classes, "class").select(F.col("first_id").alias("doc_id")).where("doc_id is not null")
     if homes.count() <= BROADCAST_IDS:
@@ -185,40 +205,31 @@ def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np
     ordered = source.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         order, "class long, matches long, shingles array<long>"
     )
-    # An id that repeats may bring texts that are not wanted, and any class twice.
-    sets = workspace.cut_lineage(homes.join(
-        ordered.groupBy("class").agg(F.first("matches").alias("matches"), F.first("shingles").alias("shingles")),
-        "class",
-    ))
-    near = workspace.cut_lineage(_compare_at_home(sets))
-    first_label = near.where("low = high").groupBy("class").agg(F.min("near").alias("label"))
-    labelled = shared.join(homes, "class").join(first_label, "class", "left").select(
-        "shingle", "class", "home", F.coalesce("label", "class").alias("label")
-    )
-    mixed = Window.partitionBy("shingle")
-    open_ones = workspace.cut_lineage(labelled.select(
-        "*", F.min("label").over(mixed).alias("low"), F.max("label").over(mixed).alias("high")
-    ).where("low != high").drop("low", "high"))
-    a, b = (open_ones.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("class", "home", "label")]) for x in "ab")
-    pairs = (
-        a.join(b, "shingle").where("class_a < class_b and label_a != label_b and home_a != home_b")
-        .groupBy("class_a", "class_b").agg(F.count("*").alias("met"))
-    )
-    one, two = (
-        sets.select(*[F.col(c).alias(f"{c}_{x}") for c in ("class", "matches", "shingles")]) for x in "ab"
+    # Ids that repeat may bring a class twice.
+    sets = ordered.groupBy("class").agg(F.first("matches").alias("matches"), F.first("shingles").alias("shingles"))
+    near = workspace.cut_lineage(_compare_at_home(_visits(shared, homes).join(sets, "class")))
+    return graph.connected_groups(near, "class", "near").select("class", "group_id")
+
+
+def _visits(shared: DataFrame, homes: DataFrame) -> DataFrame:
+    """``home, class``: where each class is compared.
+
+    Of two classes that share a shingle, the one of the lesser home visits the other's.
+    """
+    at = workspace.cut_lineage(shared.join(homes, "class").select("shingle", "class", "home"))
+    hosts = at.select("shingle", "home").distinct()
+    several = hosts.groupBy("shingle").agg(F.max("home").alias("greatest"), F.min("home").alias("least")).where(
+        "greatest != least"
+    ).select("shingle")
+    guests = at.join(several, "shingle", "left_semi").select("shingle", "class", F.col("home").alias("own"))
+    return (
+        guests.join(hosts, "shingle").where("home > own").select("home", "class").distinct()
+        .unionByName(homes.select("home", "class"))
     )
-    both = pairs.join(one, "class_a").join(two, "class_b").where(F.col("met") >= F.least("matches_a", "matches_b"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
-    linked = both.withColumn("common", common).where(F.col("common") * 100 >= union * LEAST_PERCENT)
-    edges = near.select("class", "near").unionByName(linked.select(
-        F.explode(F.array("class_a", "class_b")).alias("class"), F.col("class_a").alias("near")
-    ))
-    return graph.connected_groups(edges, "class", "near").select("class", "group_id")
 
 
 def _compare_at_home(sets: DataFrame) -> DataFrame:
-    """``class, low, high, near``: the smallest class reached within two blocks of one home."""
+    """``class, near``: the smallest class that links lead to within two blocks of one home."""
     blocks = sets.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks")).where("blocks > 0")
     placed = (
         sets.join(blocks, "home").withColumn("own", F.pmod("class", F.col("blocks")))
@@ -240,10 +251,40 @@ def _compare_at_home(sets: DataFrame) -> DataFrame:
         found = smallest_reachable(len(keys), i, j)
         some = np.unique(np.concatenate([i, j]))
         return pd.DataFrame({
-            "class": keys[some], "low": group["low"].iloc[0], "high": group["high"].iloc[0], "near": keys[found[some]],
+            "class": keys[some], "near": keys[found[some]],
         })
 
-    return placed.groupBy("home", "low", "high").applyInPandas(compare, "class long, low long, high long, near long")
+    return placed.groupBy("home", "low", "high").applyInPandas(compare, "class long, near long")
+
+
+def shared_counts(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """How many values every two of ``count`` sets share; ``owner`` has the set of each value.
+
+    Values of many sets are counted by a matrix product, those of few by listing their pairs.
+    """
+    order = np.argsort(values, kind="stable")
+    held, owner = values[order], owner[order]
+    begin = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+    holders = np.diff(np.append(begin, len(held)))
+    shared = np.zeros(count * count, dtype=np.int64)
+    for size in np.unique(holders[holders > 1]).tolist():
+        if size >= _MANY:
+            continue
+        starts, step = begin[holders == size], max(1, (1 << 20) // size**2)
+        for at in range(0, len(starts), step):
+            sets = owner[starts[at:at + step, None] + np.arange(size)]
+            pairs, times = np.unique(sets[:, :, None] * count + sets[:, None, :], return_counts=True)
+            shared[pairs] += times
+    shared = shared.reshape(count, count).astype(np.float32)
+    many = np.flatnonzero(holders >= _MANY)
+    for at in range(0, len(many), 4096):
+        some = many[at:at + 4096]
+        column = np.repeat(np.arange(len(some)), holders[some])
+        place = np.arange(len(column)) - np.repeat(np.cumsum(holders[some]) - holders[some], holders[some])
+        table = np.zeros((count, len(some)), dtype=np.float32)
+        table[owner[begin[some][column] + place], column] = 1
+        shared += table @ table.T
+    return shared
 
 
 def linked_sets(
@@ -255,22 +296,12 @@ def linked_sets(
     place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     needed = -(-sizes * LEAST_PERCENT // 100)
     early = place < (sizes - needed + matches)[owner]
-    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
-    # Only shingles of two sets or more can be shared.
-    kept = np.flatnonzero(count > 1)
-    number = np.full(len(count), -1)
-    number[kept] = np.arange(len(kept))
-    column = number[column]
-    met = np.zeros((len(left), len(right)), dtype=np.float32)
-    common = np.zeros_like(met)
-    for begin in range(0, len(kept), 4096):
-        inside = (column >= begin) & (column < begin + 4096)
-        for total, chosen in ((common, inside), (met, inside & early)):
-            held = np.zeros((len(sizes), min(4096, len(kept) - begin)), dtype=np.float32)
-            held[owner[chosen], column[chosen] - begin] = 1
-            total += held[left] @ held[right].T
+    met = shared_counts(owner[early], values[early], len(sizes))[left][:, right]
+    candidates = met >= np.minimum(matches[left][:, None], matches[right])
+    candidates &= left[:, None] != right
+    if not candidates.any():
+        return left[:0], right[:0]
+    common = shared_counts(owner, values, len(sizes))[left][:, right]
     union = sizes[left][:, None] + sizes[right] - common
-    demanded = np.minimum(matches[left][:, None], matches[right])
-    i, j = np.nonzero((met >= demanded) & (common * 100 >= union * LEAST_PERCENT))
-    i, j = left[i], right[j]
-    return i[i != j], j[i != j]
+    i, j = np.nonzero(candidates & (common * 100 >= union * LEAST_PERCENT))
+    return left[i], right[j]

@@ -45,6 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Rows with a null id stay. Of rows that repeat an id, one stays."""
     groups = workspace.cut_lineage(similar.similar_groups(docs).where("doc_id is not null"))
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    if copies.count() <= similar.BROADCAST_IDS:
+        copies = F.broadcast(copies)
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
