@@ -5,10 +5,8 @@ mapping (so 'strasse' finds 'Straße') and the term must occur somewhere in the
 value. Patterns are Java regular expressions searched anywhere in the value with
 Unicode case folding. NULL values never match.
 
-Short lists become an OR of simple predicates that Spark compiles into the
-generated code of the filter; long lists are tested with one higher-order
-``exists`` over a literal array, which keeps the expression tree small instead
-of nesting thousands of ORs.
+A list becomes one OR of simple predicates, built as a balanced tree: constants stay
+constants, so a pattern is compiled once, and long lists do not nest deeply.
 """
 
 from __future__ import annotations
@@ -18,9 +16,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Above this many terms the filter uses one `exists` over an array literal.
-MAX_CHAINED_TERMS = 100
-
 # Inline flags for case-insensitive matching with Unicode case folding.
 CASE_INSENSITIVE_UNICODE = "(?iu)"
 
@@ -63,16 +58,14 @@ def contains_any(c: Column, terms: Iterable[str]) -> Column:
     value = upper_full(c)
     # Terms are upper-cased by Spark too (folded to constants by the optimizer),
     # so both sides use the same Unicode mapping.
-    unique = sorted(set(terms))
-    if len(unique) <= MAX_CHAINED_TERMS:
-        cond = None
-        for t in unique:
-            piece = value.contains(upper_full(F.lit(t)))
-            cond = piece if cond is None else (cond | piece)
-        return cond
-    return F.exists(
-        F.array(*[upper_full(F.lit(t)) for t in unique]), lambda t: value.contains(t)
-    )
+    return _any_of([value.contains(upper_full(F.lit(t))) for t in sorted(set(terms))])
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """The tests joined by OR as a balanced tree."""
+    while len(tests) > 1:
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + tests[len(tests) // 2 * 2:]
+    return tests[0]
 
 
 def validate_patterns(patterns: Iterable[str]) -> list[str]:
@@ -104,17 +97,7 @@ def matches_any(c: Column, patterns: Iterable[str]) -> Column:
     patterns = validate_patterns(patterns)
     if not patterns:
         return c.isNotNull()
-    unique = sorted(set(patterns))
-    if len(unique) <= MAX_CHAINED_TERMS:
-        cond = None
-        for p in unique:
-            piece = c.rlike(CASE_INSENSITIVE_UNICODE + p)
-            cond = piece if cond is None else (cond | piece)
-        return cond
-    return F.exists(
-        F.array(*[F.lit(CASE_INSENSITIVE_UNICODE + p) for p in unique]),
-        lambda p: F.regexp_like(c, p),
-    )
+    return _any_of([c.rlike(CASE_INSENSITIVE_UNICODE + p) for p in sorted(set(patterns))])
 
 
 def pattern_is_valid(pattern: Column) -> Column:

@@ -60,11 +60,12 @@ def connected_groups(
             .groupBy(node)
             .agg(F.min("link_label").alias("proposed"))
         )
-        spread = labels.join(proposed, node, "left").select(
+        # Read three times below, so it is written once.
+        spread = workspace.cut_lineage(labels.join(proposed, node, "left").select(
             node,
             F.col("label").alias("old_label"),
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("spread"),
-        )
+        ))
         # Jump: an id takes the label its current label already reached. Every label is
         # the id of a node of the graph, so the inner join keeps every node.
         targets = spread.select(F.col(node).alias("spread"), F.col("spread").alias("_jump"))

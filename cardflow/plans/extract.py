@@ -41,7 +41,7 @@ def extract_accounts(
     multiset: repeated client or card rows multiply, inactive accounts stay.
     """
     if regex:
-        selected = filter_regex_any(clients, "country", validate_patterns(terms))
+        selected = filter_regex_any(clients, "country", terms)
     else:
         selected = filter_contains_any(clients, "country", check_terms(terms))
     return attach_accounts(selected, financial)
@@ -160,9 +160,8 @@ def regex_extract_from_tables(
     patterns: Iterable[str] = DEFAULT_COUNTRY_PATTERNS,
 ) -> DataFrame:
     """The extract with country patterns instead of literal terms (checked before reading)."""
-    checked = validate_patterns(patterns)
     return extract_accounts(
-        tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), checked, regex=True
+        tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), patterns, regex=True
     )
 
 

@@ -243,3 +243,19 @@ SELECT f.file_name, any_value(f.feed) AS feed, any_value(f.cut_at) AS cut_at,
 FROM feed_lines f LEFT JOIN rep USING (file_name)
 GROUP BY f.file_name
 """
+
+
+def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cuts for which a branch sent its client file but no financial file, or the reverse."""
+    return files.missing_deliveries(tables.load(spark, tables_dir, "feed_deliveries"))
+
+
+# DuckDB SQL over the delivery log for the same cuts.
+MISSING_DELIVERIES_SQL = """
+SELECT branch, cut_at,
+       CASE WHEN min(feed) = 'clients' THEN 'financial' ELSE 'clients' END AS missing_feed
+FROM feed_deliveries
+WHERE feed IN ('clients', 'financial')
+GROUP BY branch, cut_at
+HAVING count(DISTINCT feed) = 1
+"""

@@ -16,8 +16,8 @@ from cardflow.functions.text import check_terms
 from cardflow.plans.extract import extract_accounts
 from cardflow.sources import tables
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps estimates well inside 5%.
-APPROX_RSD = 0.01
+# The sketch keeps 2 to the power of this many small counters, for an error of about 1%.
+SKETCH_BITS = 13
 
 
 def counts_by_country(extract: DataFrame) -> DataFrame:
@@ -32,14 +32,14 @@ def counts_by_country(extract: DataFrame) -> DataFrame:
     )
 
 
-def approx_clients_by_country(extract: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per country text, an estimate of distinct clients from one pass (a HyperLogLog++ sketch).
+def approx_clients_by_country(extract: DataFrame) -> DataFrame:
+    """Per country text, an estimate of distinct clients from one pass (a HyperLogLog sketch).
 
     The sketch is a fixed-size partial aggregate, so no per-country id set is
     ever built or shuffled.
     """
     return extract.groupBy("country").agg(
-        F.approx_count_distinct("id", rsd).alias("approx_clients")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(SKETCH_BITS))).alias("approx_clients")
     )
 
 

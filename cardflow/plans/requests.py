@@ -24,6 +24,8 @@ MODES = ("contains", "regex")
 TERMS_PER_PASS = 5_000
 # Term rows one pass may broadcast at most (checked by counting).
 MAX_TERMS_PER_PASS = 10_000
+# Tasks, and so files, that the rows of one request are written by at most.
+FILES_PER_REQUEST = 16
 
 
 def verdict(terms: Column, mode: Column) -> Column:
@@ -65,7 +67,7 @@ def _spread_over_passes(terms: DataFrame) -> tuple[DataFrame, int]:
     passes = max(1, -(-total // TERMS_PER_PASS))
     while True:
         numbered = terms.withColumn(
-            "_pass", F.pmod(F.xxhash64("request_id", "mode", "term"), F.lit(passes)).cast("int")
+            "_pass", F.pmod(F.xxhash64("mode", "term"), F.lit(passes)).cast("int")
         )
         largest = numbered.groupBy("_pass").count().agg(F.max("count")).first()[0] or 0
         if largest <= MAX_TERMS_PER_PASS:
@@ -81,7 +83,8 @@ def matching_countries(countries: DataFrame, terms: DataFrame) -> DataFrame:
     planning), so the broadcast side stays bounded however many requests
     arrive, and no pass ever shuffles the countries against the terms.
     """
-    numbered, passes = _spread_over_passes(terms)
+    # A term that many requests share is tested once.
+    numbered, passes = _spread_over_passes(terms.select("mode", "term").distinct())
     # Upper-case each country and each term once, not once per tested pair.
     countries = countries.select("country", upper_full(F.col("country")).alias("_country_upper"))
     numbered = numbered.withColumn("_term_upper", upper_full(F.col("term")))
@@ -94,11 +97,14 @@ def matching_countries(countries: DataFrame, terms: DataFrame) -> DataFrame:
     parts = []
     for i in range(passes):
         chunk = F.broadcast(numbered.where(F.col("_pass") == i).drop("_pass"))
-        parts.append(countries.join(chunk, test).select("request_id", "country"))
+        parts.append(countries.join(chunk, test).select("mode", "term", "country"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    found = out.alias("found")
+    asked = terms.alias("asked")
+    same = (F.col("found.mode") == F.col("asked.mode")) & F.col("found.term").eqNullSafe(F.col("asked.term"))
+    return found.join(asked, same).select("asked.request_id", "found.country").distinct()
 
 
 def run_requests(requests: DataFrame, clients: DataFrame, financial: DataFrame) -> DataFrame:
@@ -132,15 +138,17 @@ def run_request_batch(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Validate all requests, run the valid ones and write each request's rows to its own folder.
 
     Layout: ``<output_dir>/request_id=<id>/``, so one request can be read alone;
-    the verdict of every request, invalid ones with their reason, goes to
-    ``<output_dir>/_validation`` (a hidden folder, so readers of the rows skip it).
+    the verdict of every request, invalid ones with their reason, is written first, to
+    ``<output_dir>-validation``, so it is there even if the run fails.
     Returns the written rows.
     """
     out = output_dir or workspace.new_folder(spark, "requests")
     requests = tables.requests(spark, tables_dir)
     rows = run_requests(requests, tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir))
-    rows.write.mode("overwrite").partitionBy("request_id").parquet(out)
-    validate(requests).write.mode("overwrite").parquet(f"{out}/_validation")
+    validate(requests).write.mode("overwrite").parquet(f"{out}-validation")
+    # A request's rows go to a few tasks, so that the number of files does not grow with the tasks.
+    slot = F.pmod(F.xxhash64("id", "credit_card_number"), F.lit(FILES_PER_REQUEST))
+    rows.repartition("request_id", slot).write.mode("overwrite").partitionBy("request_id").parquet(out)
     return spark.read.schema(rows.schema).parquet(out).select("request_id", *schemas.EXTRACT_COLUMNS)
 
 

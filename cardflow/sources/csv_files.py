@@ -76,6 +76,9 @@ READ_BACK_OPTIONS = {
     "header": "false",
     "nullValue": "\u0000",
     "mode": "PERMISSIVE",
+    # Quoted text may hold line breaks. Part files are task-sized, so not splitting them costs little.
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 
 

@@ -26,8 +26,9 @@ from cardflow.schemas import FeedLayout
 # Options of the delivered CSV dialect, as Spark's CSV reader names them.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
-# A field that starts with a double quote runs to the closing quote; \" inside is a quote.
-_QUOTED_FIELD = r'(^|,)"(\\.|[^"\\])*"'
+# A field that starts with a double quote runs to the closing quote, or to the end of the line
+# when there is none; \" inside is a quote. The possessive groups keep long fields off the stack.
+_QUOTED_FIELD = r'(^|,)"(?:[^"\\]++|\\.?)*+(?:"|$)'
 
 _RAW = "_raw"
 
@@ -50,8 +51,12 @@ def field_count(line: Column) -> Column:
 
 
 def split_fields(line: Column, layout: FeedLayout) -> Column:
-    """Struct of the layout's fields as text; missing fields NULL, extra ones dropped."""
-    return F.from_csv(line, layout.string_schema.simpleString(), CSV_OPTIONS)
+    """Struct of the layout's fields as text; missing fields NULL, extra ones dropped.
+
+    The struct comes out of an exploded one-element array, so that Spark parses each line once
+    and does not copy the parser into every later filter and column.
+    """
+    return F.explode(F.array(F.from_csv(line, layout.string_schema.simpleString(), CSV_OPTIONS)))
 
 
 def _typed(layout: FeedLayout) -> list[Column]:
@@ -122,18 +127,19 @@ def rejected_files(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Files whose lines cannot be trusted by position: ``file_name``.
 
     A file is rejected when its line 1 is not the declared header, or when it
-    has no line 1 at all. One grouped pass over three narrow columns (a partial
-    aggregate per task, so a huge file costs one small row per task); the
-    result holds one row per rejected file, normally a handful.
+    has no line 1 at all. Header texts are read with a filter on the line number, and
+    missing ones are found by a grouped pass that never reads the text (one small row
+    per file and task). The result holds one row per rejected file, normally a handful.
     """
     src = lines if feed is None else lines.where(F.col("feed") == feed)
-    per_file = src.groupBy("file_name").agg(
-        F.any_value("feed").alias("feed"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
+    wrong = header_check(src).where(~F.col("header_ok")).select("file_name")
+    headless = (
+        src.groupBy("file_name", "feed")
+        .agg(F.bool_or(F.col("line_no") == 1).alias("_has_header"))
+        .where(~F.coalesce("_has_header", F.lit(False)))
+        .select("file_name")
     )
-    return per_file.where(
-        F.col("_header").isNull() | ~header_names_ok(F.col("_header"), F.col("feed"))
-    ).select("file_name")
+    return wrong.unionByName(headless).distinct()
 
 
 def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None) -> DataFrame:

@@ -145,3 +145,11 @@ def test_command_line(spark, delivered):
     ])
     text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{out}/part-*"))
     assert text.count("\n") == 6 and "ann@x.test" in text
+
+
+def test_line_breaks_in_text_survive_the_round_trip(spark, scratch):
+    """Made-up text with every kind of line break."""
+    rows = [(1, "a\nb"), (2, 'c"\r\n,d'), (3, "e")]
+    df = spark.createDataFrame(rows, "id long, note string")
+    csv_files.write_csv(df, f"{scratch}/out")
+    assert {tuple(r) for r in csv_files.read_headerless(spark, f"{scratch}/out", df.schema).collect()} == set(rows)

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.functions import parsing
@@ -200,3 +201,35 @@ def test_redelivered_files_can_be_skipped(spark, small):
     kept = {r.file_name for r in files.skip_redelivered(lines).select("file_name").distinct().collect()}
     every = {r.file_name for r in lines.select("file_name").distinct().collect()}
     assert kept == every - again
+
+
+def test_long_and_unclosed_quoted_fields(spark):
+    """Made-up lines: a quoted field of any length is one field; one that never closes takes the rest."""
+    long_name = "x, " * 70_000
+    lines = [f'1,"{long_name}",Lee,a@x,F,Norway,5,1990-01-01', '1,"Ann,Lee,a@x,F,Norway,5,1990-01-01', 'a,"b\\",c",d']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r[0] for r in df.select(feed.field_count(F.col("line"))).collect()] == [8, 2, 3]
+
+
+def test_a_record_with_an_unclosed_quote_is_quarantined(spark):
+    head = ",".join(schemas.CLIENTS.names)
+    t = dt.datetime(2026, 1, 5)
+    rows = [
+        ("f.csv", "clients", t, t, 1, head),
+        ("f.csv", "clients", t, t, 2, '1,"Ann,Lee,a@x,F,Norway,5,1990-01-01'),
+        ("g.csv", "clients", t, t, 2, "2,Bo,Lee,b@x,F,Norway,5,1990-01-01"),
+    ]
+    lines = spark.createDataFrame(rows, schemas.FEED_LINE_SCHEMA)
+    got = {(r.file_name, r.line_no): r.reason for r in feed.quarantined_lines(lines).collect()}
+    assert got == {("f.csv", 2): "field_count", ("g.csv", 2): "bad_header"}
+    assert feed.clean_rows(lines, schemas.CLIENTS).count() == 0
+
+
+def test_missing_deliveries(spark):
+    a, b = dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 12)
+    rows = [
+        ("1", "clients", a), ("1", "clients", a), ("1", "financial", a),
+        ("1", "financial", b), ("2", "clients", a), ("2", "other", a), ("3", "other", a),
+    ]
+    got = files.missing_deliveries(spark.createDataFrame(rows, "branch string, feed string, cut_at timestamp"))
+    assert {tuple(r) for r in got.collect()} == {("1", b, "clients"), ("2", a, "financial")}

@@ -145,6 +145,6 @@ def test_counts(spark, request, folder):
 
 def test_batch_reports_invalid_requests_beside_the_rows(spark, small, scratch):
     rows = requests.run_request_batch(spark, small, scratch)
-    report = {r.request_id: r.reason for r in spark.read.parquet(f"{scratch}/_validation").collect()}
+    report = {r.request_id: r.reason for r in spark.read.parquet(f"{scratch}-validation").collect()}
     invalid = {i for i, why in report.items() if why is not None}
     assert invalid and not invalid & {r.request_id for r in rows.collect()}
