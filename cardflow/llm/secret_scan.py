@@ -39,6 +39,8 @@ _INDEX[[ord(c) for c in _ALPHABET]] = np.arange(1, _STATES)
 
 # Random strings must be this many times likelier than ordinary ones, e to the power of it.
 EVIDENCE = 25.0
+# Weight of a character's own frequency, in observed pairs.
+_PRIOR = 8.0
 # Part of every character in a random string that may be any of the alphabet.
 _ANY = 0.5
 
@@ -91,8 +93,11 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
     totals = np.zeros((2, _STATES * _STATES))
     for row in counted.groupBy("random", "step").agg(F.sum("count").alias("count")).collect():
         totals[int(row["random"]), row["step"]] = row["count"]
-    totals = totals.reshape(2, _STATES, _STATES)[:, :, 1:] + 0.5
-    likely = totals / totals.sum(axis=2, keepdims=True)
+    totals = totals.reshape(2, _STATES, _STATES)[:, :, 1:]
+    # Pairs that are rarely seen lean on how frequent the second character is at all.
+    alone = totals.sum(axis=1, keepdims=True) + 0.5
+    likely = totals + _PRIOR * alone / alone.sum(axis=2, keepdims=True)
+    likely /= likely.sum(axis=2, keepdims=True)
     random = _ANY / (_STATES - 1) + (1 - _ANY) * likely[1]
     ratio = np.zeros((_STATES, _STATES))
     ratio[:, 1:] = np.log(random) - np.log(likely[0])
