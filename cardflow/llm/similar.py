@@ -26,7 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow import workspace
@@ -42,9 +42,10 @@ LEAST_PERCENT = 75
 ORDER_CELLS = 1 << 24
 ORDER_SHINGLES = 1 << 21
 # Part of the hashes whose shingles are counted. A prefix takes a quarter of a document's.
-COUNTED = 0.4
-# Most matches that a document may demand.
-MOST_MATCHES = 8
+COUNTED = 0.35
+# Matches that a document demands at least and at most.
+LEAST_MATCHES = 4
+MOST_MATCHES = 12
 BLOCK_CLASSES = 1_000
 # Sets that hold a shingle from which on they are counted by a matrix product.
 _MANY = 24
@@ -93,17 +94,20 @@ def in_order(shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int,
     order = np.argsort(level, kind="stable")
     size, needed = len(shingles), _needed(len(shingles))
     base = size - needed
-    most = min(MOST_MATCHES, needed)
-    others = np.cumsum(np.exp2(level[order[:base + most]].astype(np.float64)) - 1)
-    matches = 1
-    if others[-1] > 0:
-        # Looking up a longer prefix against comparing the documents that match so often.
-        demanded = np.arange(1, most + 1)
-        found = others[base:base + most]
-        matches = 1 + int(np.argmin(found + size * found / demanded))
+    demanded = np.arange(min(LEAST_MATCHES, needed), min(MOST_MATCHES, needed) + 1)
+    others = np.cumsum(np.exp2(level[order[:base + demanded[-1]]].astype(np.float64)) - 1)
+    # Looking up a longer prefix against comparing the documents that match so often.
+    found = others[base + demanded - 1]
+    matches = int(demanded[np.argmin(found + size * found / demanded)])
     return shingles[order], matches, base + matches
 
 
+def _fewest_matches(size: Column) -> Column:
+    """What any set that could link to one of this size demands at least."""
+    smallest = F.ceil(size * LEAST_PERCENT / 100)
+    return F.least(F.lit(LEAST_MATCHES), F.ceil(smallest * LEAST_PERCENT / 100))
+
+
 def similar_groups(
     docs: DataFrame, width: int = SHINGLE_WORDS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -120,7 +124,9 @@ def similar_groups(
             yield batches.rows(_SETS, ids, [_class_key(s) for s in sets], [len(s) for s in sets])
 
     measured = workspace.cut_lineage(source.mapInArrow(measure, "doc_id long, class long, n_shingles long"))
-    classes = measured.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
+    classes = measured.where("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("first_id"), _fewest_matches(F.max("n_shingles")).alias("fewest")
+    )
     levels = _frequent(source, width)
 
     def list_prefixes(parts):
@@ -184,6 +190,8 @@ def _frequent(source: DataFrame, width: int) -> np.ndarray:
 
 def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np.ndarray, width: int) -> DataFrame:
     """``class, group_id`` of the classes that link with another one."""
+    enough = shared.groupBy("class").agg(F.count("*").alias("met")).join(classes, "class").where("met >= fewest")
+    shared = workspace.cut_lineage(shared.join(enough.select("class", "fewest"), "class"))
     holders = shared.groupBy("shingle").agg(F.count("*").alias("holders"))
     # Every class's own most shared shingle.
     homes = workspace.cut_lineage(
@@ -214,16 +222,20 @@ def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np
 def _visits(shared: DataFrame, homes: DataFrame) -> DataFrame:
     """``home, class``: where each class is compared.
 
-    Of two classes that share a shingle, the one of the lesser home visits the other's.
+    Of two classes that share enough shingles, the one of the lesser home visits the other's.
     """
-    at = workspace.cut_lineage(shared.join(homes, "class").select("shingle", "class", "home"))
+    at = workspace.cut_lineage(shared.join(homes, "class").select("shingle", "class", "fewest", "home"))
     hosts = at.select("shingle", "home").distinct()
     several = hosts.groupBy("shingle").agg(F.max("home").alias("greatest"), F.min("home").alias("least")).where(
         "greatest != least"
     ).select("shingle")
-    guests = at.join(several, "shingle", "left_semi").select("shingle", "class", F.col("home").alias("own"))
+    guests = at.join(several, "shingle", "left_semi").select(
+        "shingle", "class", "fewest", F.col("home").alias("own")
+    )
     return (
-        guests.join(hosts, "shingle").where("home > own").select("home", "class").distinct()
+        guests.join(hosts, "shingle").where("home > own")
+        .groupBy("home", "class", "fewest").agg(F.count("*").alias("met")).where("met >= fewest")
+        .select("home", "class")
         .unionByName(homes.select("home", "class"))
     )
 
