@@ -39,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 _CODE = np.where(_SEPARATOR, np.uint64(0), mix(_LOWER.astype(np.uint64) + np.uint64(1)))
 
 # Bytes that are hashed together, so that working arrays stay small.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 
 def _powers(base: np.uint64, count: int) -> np.ndarray:
