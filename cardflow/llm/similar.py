@@ -15,8 +15,9 @@ compared in full. Two documents must share the smaller of their two numbers.
 2. Prefixes in that order are listed by shingle; those in one class only are dropped.
 3. Every remaining class has a home, the most shared of its shingles. It also visits the
    larger homes of classes it shares a shingle with, so any two candidates meet at a home.
-4. All that meet at a home are compared in blocks. A task returns which classes belong
-   together, not the pairs.
+4. All that meet at a home are compared in blocks of a bounded size, dealt out before the sets
+   are attached, so that no home's sets ever lie in one task. Sets travel with 48 bits of each
+   shingle's hash. A task returns which classes belong together, not the pairs.
 
 So a large group of near copies is never expanded into all its pairs.
 """
@@ -46,7 +47,11 @@ COUNTED = 0.35
 # Matches that a document demands at least and at most.
 LEAST_MATCHES = 4
 MOST_MATCHES = 12
-BLOCK_CLASSES = 1_000
+# Shingles and classes of one home that a task holds at most of each of its two blocks.
+BLOCK_SHINGLES = 1 << 21
+BLOCK_CLASSES = 4_000
+# Classes that are compared at once within a task, on either side.
+TILE_CLASSES = 1_000
 # Sets that hold a shingle from which on they are counted by a matrix product.
 _MANY = 24
 # Ids that are sent to every task rather than joined, when there are no more.
@@ -55,7 +60,7 @@ BROADCAST_IDS = 2_000_000
 _SETS = pa.schema([("doc_id", pa.int64()), ("class", pa.int64()), ("n_shingles", pa.int64())])
 _LISTED = pa.schema([("shingle", pa.int64()), ("class", pa.int64())])
 _ORDERED = pa.schema([
-    ("class", pa.int64()), ("matches", pa.int64()), ("shingles", pa.list_(pa.int64())),
+    ("class", pa.int64()), ("matches", pa.int64()), ("shingles", pa.binary()),
 ])
 
 
@@ -80,10 +85,16 @@ def _sets(parts, width: int):
         yield part.column(0), [shingles[a:b] for a, b in zip(first, first[1:])]
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+def to_bytes(shingles: np.ndarray) -> bytes:
+    """The lower 48 bits of every shingle, in order."""
+    return np.ascontiguousarray(shingles).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    """The shingles that ``to_bytes`` wrote."""
+    wide = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    wide[:, :6] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
 
 
 def in_order(shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -125,7 +136,8 @@ def similar_groups(
 
     measured = workspace.cut_lineage(source.mapInArrow(measure, "doc_id long, class long, n_shingles long"))
     classes = measured.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), _fewest_matches(F.max("n_shingles")).alias("fewest")
+        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"),
+        _fewest_matches(F.max("n_shingles")).alias("fewest"),
     )
     levels = _frequent(source, width)
 
@@ -208,14 +220,15 @@ def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np
             rows = [(_class_key(s), *in_order(s, levels)[:2]) for s in sets if len(s)]
             if rows:
                 keys, ordered, matches = zip(*rows)
-                yield batches.rows(_ORDERED, keys, matches, _lists(list(ordered)))
+                yield batches.rows(_ORDERED, keys, matches, [to_bytes(s) for s in ordered])
 
     ordered = source.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        order, "class long, matches long, shingles array<long>"
+        order, "class long, matches long, shingles binary"
     )
     # Ids that repeat may bring a class twice.
     sets = ordered.groupBy("class").agg(F.first("matches").alias("matches"), F.first("shingles").alias("shingles"))
-    near = workspace.cut_lineage(_compare_at_home(_visits(shared, homes).join(sets, "class")))
+    visits = workspace.cut_lineage(_visits(shared, homes).join(classes.select("class", "size"), "class"))
+    near = workspace.cut_lineage(_compare(_blocks(visits).join(sets, "class")))
     return graph.connected_groups(near, "class", "near").select("class", "group_id")
 
 
@@ -240,35 +253,69 @@ def _visits(shared: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
-def _compare_at_home(sets: DataFrame) -> DataFrame:
-    """``class, near``: the smallest class that links lead to within two blocks of one home."""
-    blocks = sets.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks")).where("blocks > 0")
-    placed = (
-        sets.join(blocks, "home").withColumn("own", F.pmod("class", F.col("blocks")))
+def _blocks(visits: DataFrame) -> DataFrame:
+    """``home, low, high, own, class``: the pairs of blocks of its home that each class is part of."""
+    blocks = visits.groupBy("home").agg(
+        F.greatest(
+            F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_CLASSES)
+        ).alias("blocks")
+    )
+    return (
+        visits.join(blocks, "home").withColumn("own", F.pmod("class", F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(
             "home", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-            "own", "class", "matches", "shingles",
+            "own", "class",
         )
     )
 
+
+def _compare(placed: DataFrame) -> DataFrame:
+    """``class, near``: the smallest class that links lead to within two blocks of one home."""
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("class")
+        keys = group["class"].to_numpy()
         left = np.flatnonzero(group["own"] == group["low"])
         right = np.flatnonzero(group["own"] == group["high"])
-        sizes = group["shingles"].map(len).to_numpy()
-        matches = group["matches"].to_numpy()
-        i, j = linked_sets(group["shingles"].tolist(), sizes, matches, left, right)
-        keys = group["class"].to_numpy()
+        i, j = linked_in_tiles(group["shingles"].tolist(), group["matches"].to_numpy(), left, right)
         found = smallest_reachable(len(keys), i, j)
         some = np.unique(np.concatenate([i, j]))
-        return pd.DataFrame({
-            "class": keys[some], "near": keys[found[some]],
-        })
+        return pd.DataFrame({"class": keys[some], "near": keys[found[some]]})
 
     return placed.groupBy("home", "low", "high").applyInPandas(compare, "class long, near long")
 
 
+def linked_in_tiles(
+    sets: list[bytes], matches: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of places that connect whatever links between left and right sets connect.
+
+    Sets are taken by size, so that most tiles whose sizes are too far apart are passed over.
+    """
+    sizes = np.array([len(s) // 6 for s in sets], dtype=np.int64)
+
+    def tiles(places: np.ndarray) -> list[np.ndarray]:
+        places = places[np.argsort(sizes[places], kind="stable")]
+        return [places[at:at + TILE_CLASSES] for at in range(0, len(places), TILE_CLASSES)]
+
+    same = np.array_equal(left, right)
+    ends = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for n, a in enumerate(tiles(left)):
+        for b in tiles(right)[n if same else 0:]:
+            if sizes[a[-1]] < _needed(int(sizes[b[0]])) or sizes[b[-1]] < _needed(int(sizes[a[0]])):
+                continue
+            places = np.union1d(a, b)
+            i, j = linked_sets(
+                [from_bytes(sets[p]) for p in places], sizes[places], matches[places],
+                np.searchsorted(places, a), np.searchsorted(places, b),
+            )
+            some = np.unique(np.concatenate([i, j]))
+            ends[0].append(places[some])
+            ends[1].append(places[smallest_reachable(len(places), i, j)[some]])
+    return np.concatenate(ends[0]), np.concatenate(ends[1])
+
+
 def shared_counts(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """How many values every two of ``count`` sets share; ``owner`` has the set of each value.
 
