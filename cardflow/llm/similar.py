@@ -185,17 +185,18 @@ def _new_sets(parts, width: int):
 
 def _frequent(source: DataFrame, width: int) -> np.ndarray:
     """An array of fixed size: 0 for rare shingles, more for the frequent ones among the counted."""
-    schema = pa.schema([("shingle", pa.int64())])
+    # 32 bits of a hash name its cell and halve what is shuffled; a clash only misplaces a shingle.
+    schema = pa.schema([("shingle", pa.int32())])
 
     def counted(parts):
         for sets in _new_sets(parts, width):
             shingles = np.concatenate([s for _, s in sets])
-            yield batches.rows(schema, shingles[shingles < _COUNTED_BELOW].view(np.int64))
+            yield batches.rows(schema, shingles[shingles < _COUNTED_BELOW].astype(np.uint32).view(np.int32))
 
-    counts = source.mapInArrow(counted, "shingle long").groupBy("shingle").count().where("count > 1")
+    counts = source.mapInArrow(counted, "shingle int").groupBy("shingle").count().where("count > 1")
     top = counts.orderBy(F.desc("count")).limit(ORDER_SHINGLES).toArrow()
     levels = np.zeros(ORDER_CELLS, dtype=np.uint8)
-    cells = (top["shingle"].to_numpy().view(np.uint64) % np.uint64(ORDER_CELLS)).astype(np.int64)
+    cells = (top["shingle"].to_numpy().view(np.uint32) % np.uint32(ORDER_CELLS)).astype(np.int64)
     np.maximum.at(levels, cells, 1 + np.log2(np.maximum(top["count"].to_numpy(), 1)).astype(np.uint8))
     return levels
 
