@@ -44,6 +44,8 @@ ORDER_CELLS = 1 << 24
 ORDER_SHINGLES = 1 << 21
 # Part of the hashes whose shingles are counted. A prefix takes a quarter of a document's.
 COUNTED = 0.35
+# Hashes that a task packs or counts at once.
+PACKED_SHINGLES = 1 << 20
 # Matches that a document demands at least and at most.
 LEAST_MATCHES = 4
 MOST_MATCHES = 12
@@ -58,6 +60,7 @@ _MANY = 24
 BROADCAST_IDS = 2_000_000
 
 _SETS = pa.schema([("doc_id", pa.int64()), ("class", pa.int64()), ("n_shingles", pa.int64())])
+_TALLIED = pa.schema([("cell", pa.int32()), ("times", pa.int64())])
 _LISTED = pa.schema([("shingle", pa.int64()), ("class", pa.int64())])
 _ORDERED = pa.schema([
     ("class", pa.int64()), ("matches", pa.int64()), ("shingles", pa.binary()),
@@ -65,6 +68,8 @@ _ORDERED = pa.schema([
 
 
 _COUNTED_BELOW = np.uint64(int(COUNTED * 2**64))
+# The bits of a hash that are sent between tasks.
+_SENT = np.uint64((1 << 48) - 1)
 
 
 def _needed(size: int) -> int:
@@ -146,15 +151,18 @@ def similar_groups(
             found = []
             for key, shingles in sets:
                 ordered, _, length = in_order(shingles, levels)
-                found.append((np.full(length, key, dtype=np.int64), ordered[:length]))
+                found.append((np.full(length, key, dtype=np.int64), ordered[:length] & _SENT))
             keys, shingles = map(np.concatenate, zip(*found))
             yield batches.rows(_LISTED, shingles.view(np.int64), keys)
 
     listed = source.mapInArrow(list_prefixes, "shingle long, class long")
     same = Window.partitionBy("shingle")
     shared = workspace.cut_lineage(
-        listed.select("*", F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"))
-        .where("low != high").select("shingle", "class").distinct()
+        listed.select(
+            "*", F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"),
+            F.count("*").over(same).alias("holders"),
+        )
+        .where("low != high").select("shingle", "class", "holders").distinct()
     )
     joined = _joined(source, shared, classes, levels, width)
     named = classes.join(joined, "class", "left").withColumn("group_id", F.coalesce("group_id", "class"))
@@ -184,34 +192,88 @@ def _new_sets(parts, width: int):
 
 
 def _frequent(source: DataFrame, width: int) -> np.ndarray:
-    """An array of fixed size: 0 for rare shingles, more for the frequent ones among the counted."""
-    # 32 bits of a hash name its cell and halve what is shuffled; a clash only misplaces a shingle.
-    schema = pa.schema([("shingle", pa.int32())])
+    """An array of fixed size: 0 for rare shingles, more for the frequent ones among the counted.
 
-    def counted(parts):
-        for sets in _new_sets(parts, width):
-            shingles = np.concatenate([s for _, s in sets])
-            yield batches.rows(schema, shingles[shingles < _COUNTED_BELOW].astype(np.uint32).view(np.int32))
+    Of a hash, 24 bits name its cell and travel, and 12 bits its group; a clash only misplaces a shingle.
+    """
 
-    counts = source.mapInArrow(counted, "shingle int").groupBy("shingle").count().where("count > 1")
-    top = counts.orderBy(F.desc("count")).limit(ORDER_SHINGLES).toArrow()
+    def packed(parts):
+        waiting, held = [], 0
+        for sets in _new_sets(parts, width):
+            counted = [s[s < _COUNTED_BELOW] for _, s in sets]
+            waiting += counted
+            held += sum(map(len, counted))
+            if held >= PACKED_SHINGLES:
+                yield _by_group(np.concatenate(waiting))
+                waiting, held = [], 0
+        if held:
+            yield _by_group(np.concatenate(waiting))
+
+    counts = (
+        source.mapInArrow(packed, "part int, cells binary")
+        .repartition("part").sortWithinPartitions("part")
+        .mapInArrow(_tallied, "cell int, times long")
+    )
+    top = counts.orderBy(F.desc("times")).limit(ORDER_SHINGLES).toArrow()
     levels = np.zeros(ORDER_CELLS, dtype=np.uint8)
-    cells = (top["shingle"].to_numpy().view(np.uint32) % np.uint32(ORDER_CELLS)).astype(np.int64)
-    np.maximum.at(levels, cells, 1 + np.log2(np.maximum(top["count"].to_numpy(), 1)).astype(np.uint8))
+    np.maximum.at(levels, top["cell"].to_numpy(), 1 + np.log2(top["times"].to_numpy()).astype(np.uint8))
     return levels
 
 
+def _by_group(shingles: np.ndarray) -> pa.RecordBatch:
+    """One row for each group of hashes, with three bytes for each hash."""
+    values = np.sort(shingles & np.uint64((1 << 36) - 1))
+    part = (values >> np.uint64(24)).astype(np.int32)
+    begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    cells = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3])
+    ends = (np.append(begin, len(values)) * 3).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(cells)])
+    return pa.RecordBatch.from_arrays([pa.array(part[begin]), packed], names=["part", "cells"])
+
+
+def _tallied(parts):
+    """The cells that occur more than once in a group, and how often; rows come group by group."""
+    last, waiting, held = None, [], 0
+    cells, times = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def added() -> tuple[np.ndarray, np.ndarray]:
+        wide = np.zeros((held // 3, 4), dtype=np.uint8)
+        wide[:, :3] = np.frombuffer(b"".join(waiting), dtype=np.uint8).reshape(-1, 3)
+        new, counts = np.unique(wide.view("<u4").ravel().astype(np.int64), return_counts=True)
+        found, place = np.unique(np.concatenate([cells, new]), return_inverse=True)
+        return found, np.bincount(place, np.concatenate([times, counts])).astype(np.int64)
+
+    def repeated() -> pa.RecordBatch:
+        found, counts = added()
+        return batches.rows(_TALLIED, found[counts > 1], counts[counts > 1])
+
+    for batch in parts:
+        for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if part != last and last is not None:
+                yield repeated()
+                waiting, held, cells, times = [], 0, cells[:0], times[:0]
+            last = part
+            waiting.append(packed.as_py())
+            held += len(waiting[-1])
+            if held >= 3 * PACKED_SHINGLES:
+                cells, times = added()
+                waiting, held = [], 0
+    if last is not None:
+        yield repeated()
+
+
 def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np.ndarray, width: int) -> DataFrame:
     """``class, group_id`` of the classes that link with another one."""
-    enough = shared.groupBy("class").agg(F.count("*").alias("met")).join(classes, "class").where("met >= fewest")
-    shared = workspace.cut_lineage(shared.join(enough.select("class", "fewest"), "class"))
-    holders = shared.groupBy("shingle").agg(F.count("*").alias("holders"))
-    # Every class's own most shared shingle.
-    homes = workspace.cut_lineage(
-        shared.join(holders, "shingle").groupBy("class").agg(
-            F.max(F.struct("holders", "shingle")).alias("top")
-        ).select("class", F.col("top").alias("home"))
+    own = Window.partitionBy("class")
+    # Every class's home is its own most shared shingle.
+    at = workspace.cut_lineage(
+        shared.select(
+            "*", F.count("*").over(own).alias("met"), F.max(F.struct("holders", "shingle")).over(own).alias("home")
+        )
+        .join(classes.select("class", "fewest"), "class").where("met >= fewest")
+        .select("shingle", "class", "fewest", "home")
     )
+    homes = at.select("class", "home").distinct()
     wanted = homes.join(classes, "class").select(F.col("first_id").alias("doc_id")).where("doc_id is not null")
     if homes.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
@@ -228,26 +290,24 @@ def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np
     )
     # Ids that repeat may bring a class twice.
     sets = ordered.groupBy("class").agg(F.first("matches").alias("matches"), F.first("shingles").alias("shingles"))
-    visits = workspace.cut_lineage(_visits(shared, homes).join(classes.select("class", "size"), "class"))
+    visits = workspace.cut_lineage(_visits(at, homes).join(classes.select("class", "size"), "class"))
     near = workspace.cut_lineage(_compare(_blocks(visits).join(sets, "class")))
     return graph.connected_groups(near, "class", "near").select("class", "group_id")
 
 
-def _visits(shared: DataFrame, homes: DataFrame) -> DataFrame:
+def _visits(at: DataFrame, homes: DataFrame) -> DataFrame:
     """``home, class``: where each class is compared.
 
     Of two classes that share enough shingles, the one of the lesser home visits the other's.
     """
-    at = workspace.cut_lineage(shared.join(homes, "class").select("shingle", "class", "fewest", "home"))
-    hosts = at.select("shingle", "home").distinct()
-    several = hosts.groupBy("shingle").agg(F.max("home").alias("greatest"), F.min("home").alias("least")).where(
-        "greatest != least"
-    ).select("shingle")
-    guests = at.join(several, "shingle", "left_semi").select(
-        "shingle", "class", "fewest", F.col("home").alias("own")
+    same = Window.partitionBy("shingle")
+    several = workspace.cut_lineage(
+        at.select("*", F.max("home").over(same).alias("greatest"), F.min("home").over(same).alias("least"))
+        .where("greatest != least")
     )
+    guests = several.where("home < greatest").select("shingle", "class", "fewest", F.col("home").alias("own"))
     return (
-        guests.join(hosts, "shingle").where("home > own")
+        guests.join(several.select("shingle", "home").distinct(), "shingle").where("home > own")
         .groupBy("home", "class", "fewest").agg(F.count("*").alias("met")).where("met >= fewest")
         .select("home", "class")
         .unionByName(homes.select("home", "class"))
