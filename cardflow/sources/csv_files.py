@@ -38,22 +38,51 @@ def read_csv(
     """Read delivered CSV files with a header line into the layout's typed columns.
 
     Short rows are padded with NULL, extra fields dropped, blank lines skipped,
-    and a field that cannot be read is NULL (the record is kept). Extra reader
-    options (for example ``multiLine``) pass through to Spark.
+    and a field that cannot be read is NULL (the record is kept). The first line of
+    a file is its header, also when it is blank. Extra reader options (for example
+    ``multiLine``) pass through to Spark.
     """
-    reader = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("recursiveFileLookup", True)
-        .options(**options)
-        .schema(layout.string_schema)
-    )
-    raw = reader.csv(_as_list(paths))
+    paths = _as_list(paths)
+
+    def records(header: bool) -> DataFrame:
+        reader = (
+            spark.read.options(**CSV_OPTIONS)
+            .option("header", header)
+            .option("enforceSchema", True)
+            .option("recursiveFileLookup", True)
+            .options(**options)
+            .schema(layout.string_schema)
+        )
+        return reader.csv(paths).select("*", F.col("_metadata.file_path").alias("source_file"))
+
+    raw = records(header=True)
+    headless = _files_with_blank_header(spark, paths)
+    if not headless.isEmpty():
+        # Spark takes the first line with text for the header, which in these files is a record.
+        raw = raw.join(headless, "source_file", "left_anti").unionByName(
+            records(header=False).join(headless, "source_file", "left_semi")
+        )
     cols = [read_field(F.col(name), kind).alias(name) for name, kind in layout.fields]
-    if with_file_name:
-        cols.append(F.col("_metadata.file_path").alias("source_file"))
-    return raw.select(*cols)
+    return raw.select(*cols, *(["source_file"] if with_file_name else []))
+
+
+def _files_with_blank_header(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``source_file`` of the files whose first line is blank.
+
+    The lines at the start of a file lie in one split and get rising numbers there, so the
+    smallest number is the first line's. Its last bit says whether the line is blank.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(paths)
+    blank = (~F.col("value").rlike(r"[^\x00-\x20]")).cast("long")
+    return (
+        lines.select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            (F.monotonically_increasing_id() * 2 + blank).alias("at"),
+        )
+        .where("split = 0").groupBy("source_file").agg(F.min("at").alias("first"))
+        .where("first % 2 = 1").select("source_file")
+    )
 
 
 # Text is written as it is: surrounding spaces are kept, NULL is an empty field and

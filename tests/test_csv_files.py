@@ -57,6 +57,15 @@ def delivered(scratch):
     return scratch
 
 
+def test_blank_first_line_is_the_header(spark, delivered):
+    # Made-up deliveries whose header line was left blank.
+    write_text(f"{delivered}/in/clients/c.csv", "\n6,Gi,Su,gi@x.test,F,Poland,555,1990-04-05\n7,Hu,Ta,hu@x.test,M,France,555,\n")
+    write_text(f"{delivered}/in/clients/d.csv", "  \n\n8,Io,Va,io@x.test,F,Poland,555,\n")
+    rows = csv_files.read_csv(spark, f"{delivered}/in/clients", schemas.CLIENTS, with_file_name=True).collect()
+    assert sorted(r.first_name for r in rows) == ["Ann", "Ann", "Bo", "Cy", "Di", "Ed", "Fa", "Gi", "Hu", "Io"]
+    assert {os.path.basename(r.source_file) for r in rows if r.id in (6, 7)} == {"c.csv"}
+
+
 def test_read_binds_by_position_and_keeps_bad_records(spark, delivered):
     clients = csv_files.read_csv(spark, f"{delivered}/in/clients", schemas.CLIENTS).collect()
     assert len(clients) == 7
