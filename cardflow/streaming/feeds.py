@@ -156,33 +156,27 @@ def start_client_merge_stream(
 ) -> StreamingQuery:
     """Keep the client table merged as client files land, late files never overwriting newer data.
 
-    Each micro-batch merges its clean lines into the previous table version and
-    publishes the result as version ``batch_id``. Every row keeps the delivery
-    order of the version it holds, so a late file's line replaces a row only if
-    it is later in that order. A replayed batch reads the version before it and
-    rewrites its own version, so restarts never merge a file twice.
+    The stored clients are written once, as the table's base. Each micro-batch then adds only
+    the latest versions among its own clean lines, so its cost follows the batch and not the
+    table. Every row keeps its delivery order, by which ``read_merged_table`` picks the current
+    ones. A replayed batch rewrites its own folder, so restarts never merge a file twice.
+    ``compact_merged_table`` folds the batches into a new base now and then.
     """
     keys = ("id",)
     columns = schemas.CLIENTS.names
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = versioned.read_current(session, table_dir, below=batch_id)
-        if previous is None:
-            previous = history.stored_versions(stored_clients, keys, columns)
+        if not versioned.committed_versions(batch.sparkSession, table_dir):
+            stored = history.stored_versions(stored_clients, keys, columns)
+            versioned.publish(history.pick_latest(stored, keys), table_dir, version=0)
         classified = feed.classify_lines(batch, schemas.CLIENTS).persist()
         try:
             classified.where(F.col("reason").isNotNull()).select(
                 "file_name", "line_no", "feed", "line", "reason"
             ).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
             clean = classified.where(F.col("reason").isNull())
-            merged = history.pick_latest(
-                previous.select(*keys, "_row", "_order").unionByName(
-                    history.delivered_versions(clean, keys, columns)
-                ),
-                keys,
-            )
-            versioned.publish(merged, table_dir, version=batch_id)
+            latest = history.pick_latest(history.delivered_versions(clean, keys, columns), keys)
+            versioned.publish(latest, _changes_dir(table_dir), version=batch_id)
         finally:
             classified.unpersist()
 
@@ -190,7 +184,40 @@ def start_client_merge_stream(
     return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint_dir, available_now)
 
 
+def _changes_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/changes"
+
+
+def _merged_versions(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
+    """The current version of every client, and the first batch that is not among them.
+
+    Base ``n`` holds every batch below ``n``; later batches are merged in here.
+    """
+    bases = versioned.committed_versions(spark, table_dir)
+    if not bases:
+        return None, 0
+    base = bases[-1]
+    changes = _changes_dir(table_dir)
+    later = [n for n in versioned.committed_versions(spark, changes) if n >= base]
+    table = spark.read.parquet(versioned.version_path(table_dir, base))
+    if not later:
+        return table, base
+    delivered = spark.read.parquet(*[versioned.version_path(changes, n) for n in later])
+    return history.pick_latest(table.unionByName(delivered), ("id",)), later[-1] + 1
+
+
+def compact_merged_table(spark: SparkSession, table_dir: str) -> None:
+    """Write a new base that holds all batches merged so far, so that reads have less to merge.
+
+    It may run beside the stream: batches that end meanwhile belong to the next base. Earlier
+    bases and batches stay on storage for readers that still use them.
+    """
+    merged, next_batch = _merged_versions(spark, table_dir)
+    if merged is not None and next_batch not in versioned.committed_versions(spark, table_dir):
+        versioned.publish(merged, table_dir, version=next_batch)
+
+
 def read_merged_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current merged client table published by ``start_client_merge_stream``."""
-    current = versioned.read_current(spark, table_dir)
+    """The current merged client table kept by ``start_client_merge_stream``."""
+    current, _ = _merged_versions(spark, table_dir)
     return None if current is None else current.select("_row.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardflow import schemas
 from cardflow.plans import snapshots
 from cardflow.plans.extract import extract_accounts
-from cardflow.sources import feed, tables
+from cardflow.sources import feed, tables, versioned
 from cardflow.streaming import feeds as streams
 
 
@@ -132,6 +132,30 @@ def test_replayed_merge_batch_merges_once(spark, small, scratch):
     assert rows(got) == rows(snapshots.merged_clients(stored, lines))
 
 
+def test_merge_batches_hold_their_own_clients_and_compact(spark, small, scratch):
+    lines = tables.feed_lines(spark, small)
+    stored = tables.clients(spark, small)
+    table = f"{scratch}/table"
+    args = (f"{scratch}/landing", stored, table, f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    for done, _ in enumerate(land_rounds(lines, f"{scratch}/landing", 3)):
+        streams.start_client_merge_stream(spark, *args).awaitTermination()
+        if done == 1:
+            streams.compact_merged_table(spark, table)
+    expected = rows(snapshots.merged_clients(stored, lines))
+    assert rows(streams.read_merged_table(spark, table)) == expected
+    delivered = feed.parse_lines(lines, schemas.CLIENTS).select("id").distinct()
+    last = spark.read.parquet(versioned.version_path(f"{table}/changes", 2))
+    assert last.join(delivered, "id", "left_anti").isEmpty()
+    streams.compact_merged_table(spark, table)
+    streams.compact_merged_table(spark, table)
+    assert versioned.committed_versions(spark, table) == [0, 2, 3]
+    assert rows(streams.read_merged_table(spark, table)) == expected
+    # A batch that is replayed after its base was written changes nothing.
+    _forget_last_commit(f"{scratch}/checkpoint")
+    streams.start_client_merge_stream(spark, *args).awaitTermination()
+    assert rows(streams.read_merged_table(spark, table)) == expected
+
+
 def test_replayed_extract_batch_adds_no_rows(spark, small, scratch):
     lines = tables.feed_lines(spark, small)
     for _ in land_rounds(lines, f"{scratch}/landing", 2):
