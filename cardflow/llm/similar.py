@@ -279,19 +279,20 @@ def _joined(source: DataFrame, shared: DataFrame, classes: DataFrame, levels: np
         wanted = F.broadcast(wanted)
 
     def order(parts):
-        for _, sets in _sets(parts, width):
-            rows = [(_class_key(s), *in_order(s, levels)[:2]) for s in sets if len(s)]
-            if rows:
-                keys, ordered, matches = zip(*rows)
-                yield batches.rows(_ORDERED, keys, matches, [to_bytes(s) for s in ordered])
+        for sets in _new_sets(parts, width):
+            rows = [(key, *in_order(s, levels)[:2]) for key, s in sets]
+            keys, ordered, matches = zip(*rows)
+            yield batches.rows(_ORDERED, keys, matches, [to_bytes(s) for s in ordered])
 
-    ordered = source.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
+    sets = source.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         order, "class long, matches long, shingles binary"
     )
-    # Ids that repeat may bring a class twice.
-    sets = ordered.groupBy("class").agg(F.first("matches").alias("matches"), F.first("shingles").alias("shingles"))
     visits = workspace.cut_lineage(_visits(at, homes).join(classes.select("class", "size"), "class"))
-    near = workspace.cut_lineage(_compare(_blocks(visits).join(sets, "class")))
+    blocks = workspace.cut_lineage(_blocks(visits))
+    if blocks.count() <= BROADCAST_IDS:
+        # Sets then go straight to their blocks.
+        blocks = F.broadcast(blocks)
+    near = workspace.cut_lineage(_compare(sets.join(blocks, "class")))
     return graph.connected_groups(near, "class", "near").select("class", "group_id")
 
 
@@ -335,7 +336,8 @@ def _compare(placed: DataFrame) -> DataFrame:
     """``class, near``: the smallest class that links lead to within two blocks of one home."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("class")
+        # Ids that repeat may bring a class from several tasks.
+        group = group.drop_duplicates("class").sort_values("class")
         keys = group["class"].to_numpy()
         left = np.flatnonzero(group["own"] == group["low"])
         right = np.flatnonzero(group["own"] == group["high"])
