@@ -29,17 +29,17 @@ def id_fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """Training sequences of at most 1,024 tokens: where every piece of every document lies."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    )
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces of at most 1,024."""
+    return packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored documents packed into training sequences."""
-    return packed(documents(spark, folder))
+    """Where every piece of every stored document lies in the training sequences."""
+    pieces = token_pieces(documents(spark, folder))
+    return packing.pack(
+        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    )
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

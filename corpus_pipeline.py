@@ -8,7 +8,8 @@ tables, and decides about whole documents or parts of their texts:
 3. ``repeated_passages``: passages of 200 bytes that occur elsewhere are cut out of the texts;
    documents of which only white space is left go.
 4. ``secrets``: passwords, keys and the like are replaced by a mask.
-5. ``packing``: the texts become token sequences of a fixed length.
+5. ``packing``: the texts become token sequences of at most 1,024 ids, one row each, with the
+   documents that each sequence's ids come from.
 
 All but the last return the columns they were given. Null texts are empty documents, and an
 empty table passes through every stage.
@@ -65,7 +66,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return reports.packed(docs)
+    return packing.sequences(reports.token_pieces(docs))
 
 
 STAGES = [
