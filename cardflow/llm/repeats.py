@@ -14,7 +14,9 @@ places, and each string holds a sampled position among its first ``REACH`` start
 2. The whole stretch between two sampled positions gets a name too. When that repeats, so
    do all strings that start in the stretch.
 3. Only stretches at the edge of a repeat remain. They meet the different stretches of
-   the same name, and their strings are compared start by start.
+   the same name, and their strings are compared start by start. A name with very many of
+   them, such as that of a licence line after different texts, is not gathered: there every
+   string counts by itself, wherever it is.
 
 Strings are compared by 64-bit hashes.
 """
@@ -34,6 +36,8 @@ REPEAT_BYTES = 200
 _GRAM = 16
 # Documents whose ids are sent to every task, at most; with more, all texts are shuffled instead.
 BROADCAST_IDS = 2_000_000
+# Different stretches of one name that are compared in one task, at most.
+NAME_STRETCHES = 10_000
 REACH = (REPEAT_BYTES - _GRAM) // 2
 # Bytes from a sampled position on that every repeated string through it holds.
 _SHARED = REPEAT_BYTES - REACH + 1
@@ -46,6 +50,7 @@ _STRETCHES = pa.schema([
 _EDGES = pa.schema([
     ("name", pa.int64()), ("doc", pa.int64()), ("first", pa.int64()), ("open", pa.bool_()), ("bytes", pa.binary()),
 ])
+_STARTS = pa.schema([("string", pa.int64()), ("doc", pa.int64()), ("begin", pa.int64()), ("open", pa.bool_())])
 _SPANS = pa.schema([("doc", pa.int64()), ("begin", pa.int64()), ("end", pa.int64())])
 _KEPT = pa.schema([
     ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
@@ -126,33 +131,69 @@ def repeated_spans(source: DataFrame) -> DataFrame:
         .withColumn("copy", F.row_number().over(equal.orderBy("doc", "first")))
         .withColumn("holders", F.count("*").over(alike))
         .withColumn("edge", F.min("copies").over(alike) == 1)
+        .withColumn("crowded", F.sum((F.col("copy") == 1).cast("long")).over(alike) > NAME_STRETCHES)
         .where("holders > 1")
     )
-    known = workspace.cut_lineage(counted.select("doc", "first", "last", "name", "copies", "copy", "edge"))
+    known = workspace.cut_lineage(counted.select("doc", "first", "last", "name", "copies", "copy", "edge", "crowded"))
     inner = known.where("copies > 1").select("doc", F.col("first").alias("begin"), (F.col("last") + REPEAT_BYTES).alias("end"))
 
     # One of several equal stretches stands for all of them.
-    wanted = workspace.cut_lineage(known.where("edge and copy = 1").groupBy("doc").agg(
+    edges = known.where("edge and copy = 1")
+    found = inner.unionByName(_compared_by_name(source, edges.where("not crowded")))
+    crowded = edges.where("crowded")
+    return found if crowded.isEmpty() else found.unionByName(_compared_by_string(source, crowded))
+
+
+def _cut_out(source: DataFrame, edges: DataFrame, rows_of, schema: pa.Schema, ddl: str) -> DataFrame:
+    """What ``rows_of`` makes of every document's id, bytes and edge stretches."""
+    wanted = workspace.cut_lineage(edges.groupBy("doc").agg(
         F.collect_list(F.struct("first", "last", "name", (F.col("copies") == 1).alias("open"))).alias("parts")
     ))
 
     def cut(parts):
         for part in batches.text_slices(parts):
             rows = [
-                (p["name"], key, p["first"], p["open"], data[p["first"]:p["last"] + REPEAT_BYTES].tobytes())
-                for key, data, own in zip(part.column(0).to_pylist(), _bytes(part.column(1)), part.column(2).to_pylist())
-                for p in own
+                row for key, data, own in zip(part.column(0).to_pylist(), _bytes(part.column(1)), part.column(2).to_pylist())
+                for row in rows_of(key, data, own)
             ]
             if rows:
-                yield batches.rows(_EDGES, *zip(*rows))
+                yield batches.rows(schema, *zip(*rows))
 
-    edges = _only(source, wanted).join(wanted, "doc").select("doc", "text", "parts").mapInArrow(
-        cut, "name long, doc long, first long, open boolean, bytes binary"
-    )
-    outer = edges.repartition("name").sortWithinPartitions("name").mapInArrow(
+    return _only(source, wanted).join(wanted, "doc").select("doc", "text", "parts").mapInArrow(cut, ddl)
+
+
+def _compared_by_name(source: DataFrame, edges: DataFrame) -> DataFrame:
+    """``doc, begin, end`` of repeated strings in edge stretches; those of one name meet in a task."""
+
+    def stretch_bytes(key, data, own):
+        return [(p["name"], key, p["first"], p["open"], data[p["first"]:p["last"] + REPEAT_BYTES].tobytes()) for p in own]
+
+    cut = _cut_out(source, edges, stretch_bytes, _EDGES, "name long, doc long, first long, open boolean, bytes binary")
+    return cut.repartition("name").sortWithinPartitions("name").mapInArrow(
         _compare_starts, "doc long, begin long, end long"
     )
-    return inner.unionByName(outer)
+
+
+def _compared_by_string(source: DataFrame, edges: DataFrame) -> DataFrame:
+    """``doc, begin, end`` of repeated strings in edge stretches, however many share a name.
+
+    Strings are counted with partial sums, and the repeated ones are looked up from the open
+    stretches, so a string that is everywhere takes no more room in a task than any other.
+    """
+
+    def start_hashes(key, data, own):
+        for p in own:
+            at = np.arange(p["first"], p["last"] + 1)
+            hashes = string_hashes(data[p["first"]:p["last"] + REPEAT_BYTES], at - p["first"], REPEAT_BYTES)
+            yield from ((h, key, i, p["open"]) for h, i in zip(hashes.view(np.int64).tolist(), at.tolist()))
+
+    starts = workspace.cut_lineage(
+        _cut_out(source, edges, start_hashes, _STARTS, "string long, doc long, begin long, open boolean")
+    )
+    repeated = workspace.cut_lineage(starts.groupBy("string").count().where("count > 1").select("string"))
+    return starts.where("open").join(repeated, "string").select(
+        "doc", "begin", (F.col("begin") + REPEAT_BYTES).alias("end")
+    )
 
 
 def _only(source: DataFrame, wanted: DataFrame) -> DataFrame:
