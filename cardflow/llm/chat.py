@@ -7,10 +7,11 @@ changes what it wrote for earlier turns is noticed, because the earlier renderin
 then no longer the beginning of the next; such turns are flagged. Within an assistant's
 span the words themselves are found by rendering two one-letter texts in their place.
 
-Conversations are read in order from sorted partitions, so one of any length needs the
-memory of a few turns only: after ``WINDOW_TURNS`` turns, rendering starts again from the
-first and the latest one. A template may therefore look at the first turn and at the one
-before, but not count turns.
+A template may look at all earlier turns, so every rendering holds the whole conversation up
+to its turn, and the work grows with the square of a conversation's length. For a template
+declared ``independent`` of earlier turns, such as ``plain_template``, a conversation of any
+length needs the memory of a few turns only: after ``WINDOW_TURNS`` turns, rendering starts
+again from the first and the latest one.
 """
 
 from __future__ import annotations
@@ -62,14 +63,16 @@ def plain_template(turns: list[Turn]) -> str:
 class SpanFinder:
     """Finds each turn's part of the formatted text while turns are added."""
 
-    def __init__(self, render: Callable[[list[Turn]], str], trained: tuple[str, ...] = TRAINED_ROLES):
-        self._render, self._trained = render, trained
+    def __init__(
+        self, render: Callable[[list[Turn]], str], trained: tuple[str, ...] = TRAINED_ROLES, independent: bool = False
+    ):
+        self._render, self._trained, self._independent = render, trained, independent
         self._turns: list[Turn] = []
         self._shown = ""
 
     def add(self, turn: Turn) -> tuple[str, int, int, bool]:
         """The turn's span, start and end of the trained text in it, whether history changed."""
-        if len(self._turns) >= WINDOW_TURNS:
+        if self._independent and len(self._turns) >= WINDOW_TURNS:
             self._turns = [self._turns[0], self._turns[-1]]
             self._shown = self._render(self._turns)
         now = self._render([*self._turns, turn])
@@ -93,7 +96,7 @@ def _shared(a: str, b: str) -> int:
 
 def format_turns(
     turns: DataFrame, render: Callable[[list[Turn]], str] = plain_template,
-    trained: tuple[str, ...] = TRAINED_ROLES,
+    trained: tuple[str, ...] = TRAINED_ROLES, independent: bool = False,
 ) -> DataFrame:
     """One row for each turn: its part of the formatted conversation.
 
@@ -102,7 +105,8 @@ def format_turns(
     trained text within the part, equal when there is none) and ``rewrites_history``.
     Null roles and texts are empty. Equal turn numbers are ordered by role and text, null
     ones come first, and repeated rows are turns of their own. Rows with a null ``conv_id``
-    are one conversation.
+    are one conversation. ``independent`` promises that what ``render`` writes for a turn does
+    not depend on the turns before it; long conversations then take less time and memory.
     """
 
     def run(parts):
@@ -111,7 +115,7 @@ def format_turns(
             out = []
             for key, role, text in zip(*(part.column(i).to_pylist() for i in range(3))):
                 if finder is None or key != current:
-                    finder, current, number = SpanFinder(render, trained), key, 0
+                    finder, current, number = SpanFinder(render, trained, independent), key, 0
                 out.append((key, number, *finder.add((role or "", text or ""))))
                 number += 1
             yield batches.rows(_FORMATTED, *zip(*out))
