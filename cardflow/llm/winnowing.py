@@ -8,8 +8,12 @@ say where. About two in ``WINDOW_GRAMS + 1`` runs are kept.
 
 A fingerprint is an array of longs: the upper 32 bits hold the hash and the lower 32
 count down with the position, so the smallest value is the rightmost smallest hash.
-Words are what white space separates; a text without words, or null, has an empty
-fingerprint, and one with fewer words than a run has one run.
+Words are what white space separates. Where it separates nothing, as in Chinese or Thai
+or in a string of more than 24 characters, every character counts as a word and is hashed
+with the four after it, so that an edit changes only the hashes around it. A text without
+words, or null, has an empty fingerprint, and one with fewer words than a run has one run.
+
+Runs and windows are short so that half of a text of ten words still shares a hash.
 """
 
 from __future__ import annotations
@@ -17,16 +21,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM_WORDS = 5
-WINDOW_GRAMS = 16
+GRAM_WORDS = 2
+WINDOW_GRAMS = 2
+
+# Writing that puts no spaces between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"(?<!\S)[^\s{_UNSPACED}]{{1,24}}(?!\S)"
+# Takes a word, or looks at five characters and takes one.
+_WORDS = rf"(?=({_WORD}|\S{{1,5}}))(?:{_WORD}|\S)"
 
 _LAST = (1 << 31) - 1
 
 
 def fingerprint(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) -> Column:
     """The fingerprint of each text, in order of position."""
-    words = F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")), " ")
-    hashes = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORDS), F.lit(1))
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
     # Each step needs its input several times, so it is bound to a name by a one-element array.
     return _bound(hashes, lambda h: _bound(_grams(h, gram), lambda g: _minima(g, window)))
 
