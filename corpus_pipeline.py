@@ -43,17 +43,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rows with a null id stay. Of rows that repeat an id, one stays."""
-    groups = workspace.cut_lineage(similar.similar_groups(docs).where("doc_id is not null"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    """Rows with a null id stay. Different texts of one id are judged apart; of equal ones, one stays."""
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without_copies(docs, "doc_id")
+    return _without_copies(_numbered(named), "_row").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every pair of id and text once, with a number ``_row`` that rises with the id."""
+    single = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    # Sorted partitions are numbered in order.
+    numbers = workspace.cut_lineage(
+        single.select("doc_id", "_text").orderBy("doc_id", "_text").withColumn("_row", F.monotonically_increasing_id())
+    )
+    return workspace.cut_lineage(single.join(numbers, ["doc_id", "_text"]))
+
+
+def _without_copies(docs: DataFrame, key: str) -> DataFrame:
+    """The rows without near copies of a row with a smaller key; keys are unique or null."""
+    groups = workspace.cut_lineage(similar.similar_groups(docs, doc_id=key).where("doc_id is not null"))
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key))
     if copies.count() <= similar.BROADCAST_IDS:
         copies = F.broadcast(copies)
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    return docs.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
