@@ -38,7 +38,7 @@ _PIECES = pa.schema([
 ])
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Letters that byte-level vocabularies write for bytes: printable ones stand for themselves."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(plain)]
@@ -69,7 +69,7 @@ def text_encoder(path: str):
     )
     if not ranked:
         return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-    letters = _byte_letters()
+    letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
     fast = tiktoken.Encoding(path, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: fast.encode_to_numpy(text, disallowed_special=())

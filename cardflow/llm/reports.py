@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import bpe, language, near_vectors, ngram_model, packing, repeats, secret_scan, similar
+from cardflow import workspace
+from cardflow.llm import (
+    alignment, bpe, language, near_vectors, ngram_model, packing, repeats, secret_scan, similar,
+)
 from cardflow.sources import tables
 
 
@@ -108,3 +111,21 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score",
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual its links are."""
+    found = alignment.aligned(
+        documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digests = found.select(
+        "doc_id", "n_a", "n_b",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links",
+    )
+    # Written once, since the links are read for the counts and for each document's sums.
+    stored = workspace.new_folder(spark, "aligned")
+    digests.write.parquet(stored)
+    digests = spark.read.parquet(stored)
+    return alignment.with_link_counts(digests, alignment.link_counts(digests)).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
