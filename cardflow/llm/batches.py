@@ -31,6 +31,24 @@ def text_slices(
             yield batch.slice(begin, end - begin)
 
 
+def key_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of batches that come sorted by a column, so that equal keys are never parted."""
+    kept = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if kept is not None:
+            batch = pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0]
+        keys = batch.column(column).to_numpy()
+        # The last key may go on in the next batch.
+        whole = int(np.searchsorted(keys, keys[-1]))
+        kept = batch.slice(whole)
+        if whole:
+            yield batch.slice(0, whole)
+    if kept is not None:
+        yield kept
+
+
 def rows(schema: pa.Schema, *columns) -> pa.RecordBatch:
     """A record batch of the given columns, converted to the schema's types."""
     arrays = [

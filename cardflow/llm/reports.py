@@ -6,6 +6,7 @@ Digests (hashes of ids, texts or spans) let results be compared without moving t
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cardflow import workspace
 from cardflow.llm import (
-    alignment, bpe, language, near_vectors, ngram_model, packing, repeats, secret_scan, similar,
+    alignment, bpe, language, near_vectors, ngram_model, packing, repeated_words, repeats,
+    secret_scan, similar, vector_codes,
 )
 from cardflow.sources import tables
 
@@ -123,9 +125,24 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links",
     )
     # Written once, since the links are read for the counts and for each document's sums.
-    stored = workspace.new_folder(spark, "aligned")
-    digests.write.parquet(stored)
-    digests = spark.read.parquet(stored)
+    digests = workspace.written(digests, "aligned")
     return alignment.with_link_counts(digests, alignment.link_counts(digests)).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as eight bytes, with the error of the code and of its whole label."""
+    whole = vector_codes.whole_vectors(tables.load(spark, folder, "embeddings"))
+    books = vector_codes.learn(whole)
+    return vector_codes.with_label_error(vector_codes.encode(whole, books)).select(
+        "vec_id", vector_codes.hexadecimal(F.col("codes")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(books.written().encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur elsewhere."""
+    return repeated_words.without_repeats(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )

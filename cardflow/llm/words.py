@@ -35,8 +35,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
-# A number for each byte; upper-case letters have those of the lower-case ones, separators none.
-_CODE = np.where(_SEPARATOR, np.uint64(0), mix(_LOWER.astype(np.uint64) + np.uint64(1)))
+# A number for each byte, none for separators. Where case counts for nothing, upper-case letters have those of
+# the lower-case ones.
+_EXACT_CODE = np.where(_SEPARATOR, np.uint64(0), mix(np.arange(1, 257, dtype=np.uint64)))
+_CODE = _EXACT_CODE[_LOWER]
 
 # Bytes that are hashed together, so that working arrays stay small.
 PIECE_BYTES = 1 << 18
@@ -60,9 +62,11 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b" ".join(parts) + b" ", dtype=np.uint8)[: starts[-1]], starts
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and the index of each text's first word.
 
+    Unless ``fold``, upper- and lower-case letters differ.
+
     The second array has one more entry than there are texts, so the words of
     text ``i`` are ``hashes[first[i]:first[i + 1]]``.
     """
@@ -73,14 +77,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # A piece ends at the first separator after its usual size; the data ends in one.
         end = min(begin + PIECE_BYTES, len(data) - 1)
         end += int(np.argmax(gap[end:])) + 1
-        hashes, at = _hash_piece(data[begin:end], gap[begin:end])
+        hashes, at = _hash_piece(data[begin:end], gap[begin:end], _CODE if fold else _EXACT_CODE)
         found.append(hashes)
         places.append(at + begin)
         begin = end
     return np.concatenate(found), np.searchsorted(np.concatenate(places), starts)
 
 
-def _hash_piece(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, gap: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the words in some bytes that end in a separator."""
     edge = np.flatnonzero(np.diff(gap.view(np.int8), prepend=np.int8(1)))
     at, end = edge[::2], edge[1::2]
@@ -88,7 +92,7 @@ def _hash_piece(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return np.zeros(0, dtype=np.uint64), at
     up, down = place_factors(-(-len(data) // PIECE_BYTES) * PIECE_BYTES * 2)
     # A byte counts by its place in the piece; the word's own place is divided out again.
-    terms = np.take(_CODE, data)
+    terms = np.take(code, data)
     terms *= up[: len(data)]
     sums = np.add.reduceat(terms, at) * down[at]
     return mix(sums + (end - at).astype(np.uint64)), at
