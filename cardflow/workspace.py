@@ -38,6 +38,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cardflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The DataFrame written as Parquet to a fresh folder, once, and read from there."""
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame to the shared checkpoint folder and cut its lineage.
 
