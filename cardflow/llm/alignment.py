@@ -25,6 +25,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from cardflow.llm.packing import byte_letters
 
 SPACE = "▁"
 # Segments in each of a worker's two tables of known alignments, and the longest of them in characters.
-REMEMBERED = 200_000
+REMEMBERED = 80_000
 _LONGEST = 64
 # New segments that are encoded together.
 _TOGETHER = 4096
@@ -201,7 +202,7 @@ def link_counts(found: DataFrame, links: str = "links") -> DataFrame:
 
     def count(parts):
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in parts:
+        for part in batches.text_slices(parts, links):
             new, times = np.unique(_keys(part.column(0)), return_counts=True)
             keys, place = np.unique(np.append(keys, new), return_inverse=True)
             counts = np.bincount(place, np.append(counts, times), len(keys)).astype(np.int64)
@@ -228,10 +229,13 @@ def with_link_counts(found: DataFrame, counts: DataFrame, links: str = "links")
 
     @F.pandas_udf("n_links long, n_best long, count_sum long")
     def weigh(column: pd.Series) -> pd.DataFrame:
-        sizes = column.map(len).to_numpy() // 8
-        place = np.searchsorted(keys, _keys(pa.array(column, pa.binary())))
-        begin = np.append(0, np.cumsum(sizes))
-        add = lambda values: np.diff(np.append(0, np.cumsum(values))[begin])
-        return pd.DataFrame({"n_links": sizes, "n_best": add(best[place]), "count_sum": add(times[place])})
+        found = []
+        for part in batches.text_slices([pa.RecordBatch.from_arrays([pa.array(column, pa.binary())], ["links"])], "links"):
+            sizes = pc.binary_length(part.column(0)).to_numpy() // 8
+            place = np.searchsorted(keys, _keys(part.column(0)))
+            begin = np.append(0, np.cumsum(sizes))
+            sums = [np.diff(np.append(0, np.cumsum(values[place]))[begin]) for values in (best, times)]
+            found.append(pd.DataFrame({"n_links": sizes, "n_best": sums[0], "count_sum": sums[1]}))
+        return pd.concat(found)
 
     return found.select("*", weigh(F.col(links)).alias("_weights")).select(*found.columns, "_weights.*")

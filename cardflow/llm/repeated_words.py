@@ -100,10 +100,12 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     cut = workspace.written(
         source.mapInArrow(_cut, "doc long, begin long, windows long, bucket long, string long"), "word-strings"
     )
-    buckets = cut.groupBy("bucket").agg(
-        F.count("*").alias("held"), (F.min("string") != F.max("string")).alias("mixed")
-    ).where("held > 1")
-    known = workspace.written(cut.join(buckets.select("bucket", "mixed"), "bucket"), "shared-word-strings")
+    # Written apart, so that the join may split a bucket that holds much of the corpus.
+    buckets = workspace.written(
+        cut.groupBy("bucket").agg(F.count("*").alias("held"), (F.min("string") != F.max("string")).alias("mixed"))
+        .where("held > 1").select("bucket", "mixed"), "shared-buckets",
+    )
+    known = workspace.written(cut.join(buckets, "bucket"), "shared-word-strings")
     mixed = known.where("mixed")
     kinds = workspace.written(
         mixed.groupBy("bucket", "string").agg(
@@ -158,7 +160,7 @@ def _counted_alone(texts: DataFrame) -> DataFrame:
 
     crowded = texts.where(F.exists("strings", lambda s: s["crowded"]))
     windows = crowded.mapInArrow(_each_text(send, _WINDOWS), "window binary, doc long, begin long, open boolean")
-    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    repeated = workspace.written(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     return windows.where("open").join(repeated, "window").select(
         "doc", "begin", (F.col("begin") + WINDOW_WORDS).alias("end")
     )
