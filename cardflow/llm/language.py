@@ -28,6 +28,7 @@ LONGEST_GRAM = 4
 GRAM_BUCKETS = 1 << 14
 LANDMARKS = 192
 TRAINING_ROWS = 3_000
+MOST_LANGUAGES = 500
 RIDGE = 1e-2
 UNKNOWN = "und"
 
@@ -76,31 +77,38 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a @ b.T) / sizes
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn the languages of the rows that have a text with a letter and a language.
+def train(
+    docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS, doc_id: str = "doc_id"
+) -> LanguageModel:
+    """Learn the ``MOST_LANGUAGES`` most frequent languages of the rows that have a text with a letter.
 
-    Rows are drawn by a hash of their text, about ``rows`` in all and as many for a rare
-    language as there are. Without any such row the model knows no language.
+    Rows are drawn by a hash of their id and text, about ``rows`` in all and as many for a rare
+    language as there are, so the model does not depend on how the table is stored. Without any
+    such row the model knows no language.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = docs.select(
+        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(doc_id, text).alias("order")
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    counts = {r["lang"]: r["count"] for r in frequent.collect()}
     if not counts:
         return LanguageModel(np.zeros((0, GRAM_BUCKETS // 8), np.uint8), (), np.zeros((0, 0)))
     each = max(1, rows // len(counts))
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, 1.3 * each / n))) for k, n in counts.items()])
-    drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.col("text")), F.lit(1_000_000))
+    drawn = F.pmod("order", F.lit(1_000_000))
 
     def features(parts):
-        schema = pa.schema([("lang", pa.string()), ("marks", pa.binary())])
+        schema = pa.schema([("lang", pa.string()), ("marks", pa.binary()), ("order", pa.int64())])
         for part in parts:
             for begin in range(0, part.num_rows, _ROWS):
                 some = part.slice(begin, _ROWS)
                 marks = np.packbits(presence(some.column(0).to_pylist()) > 0, axis=1)
-                yield batches.rows(schema, some.column(1), [m.tobytes() for m in marks])
+                yield batches.rows(schema, some.column(1), [m.tobytes() for m in marks], some.column(2))
 
-    sample = labelled.where(drawn < share * 1_000_000).limit(2 * rows).mapInArrow(features, "lang string, marks binary")
+    sample = (
+        labelled.where(drawn < share * 1_000_000).mapInArrow(features, "lang string, marks binary, order long")
+        .orderBy("order", "lang").limit(2 * rows)
+    )
     found = sorted((r["lang"], bytes(r["marks"])) for r in sample.collect())
     languages = tuple(sorted({k for k, _ in found}))
     packed = np.frombuffer(b"".join(m for _, m in found), dtype=np.uint8).reshape(len(found), -1)

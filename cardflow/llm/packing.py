@@ -16,9 +16,8 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,8 +28,6 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 # Pieces that are packed together, about.
 GROUP_PIECES = 50_000
-# Sequences that are put together at a time.
-_BATCH_SEQUENCES = 2_000
 
 _PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -145,7 +142,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
         return out
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return _dealt(pieces, group_pieces).applyInPandas(run, f"{schema}, sequence_id long, offset long")
+    stored = workspace.cut_lineage(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+    groups = max(1, math.ceil(stored.count() / group_pieces))
+    dealt = stored.withColumn("_group", F.pmod(F.xxhash64("_piece"), F.lit(groups))).groupBy("_group")
+    return dealt.applyInPandas(run, f"{schema}, sequence_id long, offset long")
 
 
 def sequences(
@@ -156,42 +156,31 @@ def sequences(
     Takes the result of ``token_pieces``. ``ids`` are the token ids of a whole sequence, at most
     ``capacity`` and without padding; ``pieces`` says in order which ``length`` ids come from which
     ``doc_id`` and where in that document they ``start``.
-    """
 
-    def run(group: pa.Table) -> pa.Table:
-        by_size = pc.sort_indices(
-            group.select(["length", "_piece"]), sort_keys=[("length", "descending"), ("_piece", "ascending")]
-        ).to_numpy()
-        lengths = group["length"].to_numpy()[by_size]
-        number, offset = map(np.array, first_fit(lengths.tolist(), capacity))
-        in_place = np.lexsort((offset, number))
-        number, lengths, order = number[in_place], lengths[in_place], by_size[in_place]
-        base = group["_group"][0].as_py() << 32
-        group = group.select(["doc_id", "start", "length", "ids"]).combine_chunks()
-        # Sequences are numbered without gaps, so these are the places where they begin and end.
-        edges = np.searchsorted(number, np.arange(number[-1] + 2))
-        tokens = np.append(0, np.cumsum(lengths))[edges]
-        out = []
-        for first in range(0, len(edges) - 1, _BATCH_SEQUENCES):
-            own = slice(first, first + _BATCH_SEQUENCES + 1)
-            ends, cuts = edges[own], tokens[own]
-            part = group.take(pa.array(order[ends[0]:ends[-1]]))
-            ids = np.frombuffer(b"".join(part["ids"].to_pylist()), dtype="<i4")
-            places = part.select(["doc_id", "start", "length"]).to_struct_array().combine_chunks()
-            out.append(pa.RecordBatch.from_arrays([
-                pa.array(base + np.arange(first, first + len(ends) - 1)),
-                pa.ListArray.from_arrays(pa.array(cuts - cuts[0], pa.int32()), pa.array(ids)),
-                pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), places),
-            ], names=["sequence_id", "ids", "pieces"]))
-        return pa.Table.from_batches(out)
-
-    return _dealt(pieces, group_pieces).applyInArrow(
-        run, "sequence_id long, ids array<int>, pieces array<struct<doc_id: long, start: long, length: long>>"
+    Only lengths are packed. The ids then go to their sequences in the order of their places, so a
+    task puts one sequence after another together and never holds the ids of a group.
+    """
+    stored = workspace.written(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack(stored.select("piece", "length"), capacity, group_pieces).drop("length")
+    return (
+        stored.join(placed, "piece").select("sequence_id", "offset", "doc_id", "start", "length", "ids")
+        .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+        .mapInArrow(
+            _assembled, "sequence_id long, ids array<int>, pieces array<struct<doc_id: long, start: long, length: long>>"
+        )
     )
 
 
-def _dealt(pieces: DataFrame, group_pieces: int) -> GroupedData:
-    """The pieces, numbered by ``_piece``, in random groups of about ``group_pieces``."""
-    stored = workspace.cut_lineage(pieces.withColumn("_piece", F.monotonically_increasing_id()))
-    groups = max(1, math.ceil(stored.count() / group_pieces))
-    return stored.withColumn("_group", F.pmod(F.xxhash64("_piece"), F.lit(groups))).groupBy("_group")
+def _assembled(parts):
+    """Whole sequences from pieces that come sorted by sequence and place."""
+    for part in batches.key_slices(batches.text_slices(parts, "ids"), 0):
+        number = part.column(0).to_numpy()
+        edges = np.append(np.flatnonzero(np.diff(number, prepend=-1)), len(number))
+        cuts = np.append(0, np.cumsum(part.column(4).to_numpy()))[edges]
+        ids = np.frombuffer(b"".join(part.column(5).to_pylist()), dtype="<i4")
+        places = pa.StructArray.from_arrays(part.columns[2:5], names=["doc_id", "start", "length"])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(number[edges[:-1]]),
+            pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids)),
+            pa.ListArray.from_arrays(pa.array(edges, pa.int32()), places),
+        ], names=["sequence_id", "ids", "pieces"])

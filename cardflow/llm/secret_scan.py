@@ -62,9 +62,21 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _runs(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, bool]]:
-    """Long runs of identifier characters, and whether each lies in or touches a known form."""
+    """Long runs of identifier characters, and whether each overlaps a known form.
+
+    Both come in order, so they are walked together, with overlapping known forms joined.
+    """
+    joined: list[list[int]] = []
+    for begin, _, end in known:
+        if joined and begin <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([begin, end])
+    at = 0
     for run in _RUN.finditer(text):
-        yield run.start(), run.end(), any(a < run.end() and run.start() < b for a, _, b in known)
+        while at < len(joined) and joined[at][1] <= run.start():
+            at += 1
+        yield run.start(), run.end(), at < len(joined) and joined[at][0] < run.end()
 
 
 def _steps(run: str) -> np.ndarray:
