@@ -4,6 +4,7 @@ Each stage takes the session, the documents its predecessor kept and the folder
 tables, and decides about whole documents or parts of their texts:
 
 1. ``language``: documents without a recognisable language go; missing languages are filled in.
+   Where no document has a language to learn from, all stay as they are.
 2. ``near_copies``: of every group of near copies, the document with the smallest id stays.
 3. ``repeated_passages``: passages of 200 bytes that occur elsewhere are cut out of the texts;
    documents of which only white space is left go.
@@ -31,7 +32,10 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = language.language_of(F.col("text"), language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.language_of(F.col("text"), model)
     # One array holds the answer, so the text is read once for the test and the column.
     answered = docs.select(F.struct("*").alias("doc"), found.alias("language")).where(
         F.col("language") != language.UNKNOWN
