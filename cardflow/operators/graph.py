@@ -47,8 +47,8 @@ def connected_groups(
         edges.select(node).distinct().withColumn("label", F.col(node))
     )
     # The edges never change between rounds, so their hot keys are found once.
-    hot_nodes = joins.counted_hot_keys(edges, node, per_task)
-    hot_links = joins.counted_hot_keys(edges, link, per_task)
+    hot_nodes = joins.hot_keys(edges, node, per_task)
+    hot_links = joins.hot_keys(edges, link, per_task)
     while True:
         link_labels = (
             joins.join_with_hot_keys(labels, edges, node, hot_nodes)

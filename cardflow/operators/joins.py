@@ -2,13 +2,16 @@
 
 One client may hold a large share of all card rows. In a shuffle join every
 row of a key meets in one task, so such a key makes one task as large as a
-big fraction of the input. Here the rows per key on the large side are counted
-first (a partial aggregate, one small row per key and task), keys above
-``rows_per_task`` get ``ceil(rows / rows_per_task)`` salt buckets, each
-large-side row of a hot key goes to one bucket chosen by a hash of the row
-(deterministic, so a retried task rebuilds the same buckets), and the
-small-side rows of that key are copied once per bucket. Every pair still meets
-exactly once, so the result is the plain inner join's, row for row.
+big fraction of the input. Here a sketch of bounded size finds the keys with
+more than ``rows_per_task`` rows on the large side; one small sketch per task is
+all that is shuffled for it. Such a key gets ``ceil(rows / rows_per_task)`` salt
+buckets: each of its large-side rows goes to one of them, and its small-side rows
+are copied once per bucket. Every pair still meets exactly once, so the result is
+the plain inner join's, row for row, whatever the sketch says.
+
+The bucket follows from the row and from the partition it comes from. Copies of
+one row therefore spread over the buckets, and a retried task still rebuilds
+the same ones.
 
 Keys that are not hot get salt 0 on both sides and behave as in a plain join;
 Spark's adaptive execution still decides between broadcast and shuffle.
@@ -23,10 +26,12 @@ from pyspark.sql import functions as F
 
 # Large-side rows of one key that one task should handle at most.
 ROWS_PER_TASK = 2_000_000
-# Hot keys are broadcast to both sides when there are at most this many.
-MAX_BROADCAST_HOT_KEYS = 500_000
+# Hot keys that are split up, the most frequent first, and keys that the sketch keeps track of.
+MOST_HOT_KEYS = 10_000
+TRACKED_KEYS = 100_000
 
 _SALT = "_salt"
+_HASH = "_hash"
 _BUCKETS = "_buckets"
 
 
@@ -34,39 +39,41 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _present(keys: list[str]) -> Column:
-    cond = F.lit(True)
+def _hashed(keys: list[str]) -> Column:
+    """One number for the key columns; two keys that share it are merely split alike. NULL without a key."""
+    present = F.lit(True)
     for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+        present = present & F.col(k).isNotNull()
+    return F.when(present, F.xxhash64(*keys))
 
 
-def hot_keys(big: DataFrame, key: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows: the key columns and ``_buckets``."""
-    keys = _keys(key)
-    counts = big.where(_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > rows_per_task).select(
-        *keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias(_BUCKETS)
-    )
+def hot_keys(big: DataFrame, key: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """The hot keys of ``big`` for one or several joins: hashes and buckets, or None when there are none.
+
+    At most ``MOST_HOT_KEYS`` rows, which every join sends to all tasks.
+    """
+    found = big.select(_hashed(_keys(key)).alias(_HASH)).where(F.col(_HASH).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(_HASH), F.lit(MOST_HOT_KEYS), F.lit(TRACKED_KEYS))
+    ).first()[0]
+    hot = [(x["item"], -(-x["count"] // rows_per_task)) for x in found or () if x["count"] > rows_per_task]
+    return big.sparkSession.createDataFrame(hot, f"{_HASH} long, {_BUCKETS} int") if hot else None
 
 
-def _counted_hot_keys(
-    big: DataFrame, keys: list[str], rows_per_task: int
-) -> tuple[DataFrame, int]:
-    """The hot keys, counted once, and their number.
+def _with_buckets(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    return df.withColumn(_HASH, _hashed(keys)).join(F.broadcast(hot), _HASH, "left")
 
-    The key pass runs once: its small result is kept cached while it is used
-    by both sides of the join (and released at once when there is no hot key),
-    and it is marked for broadcast when the count proves it small.
-    """
-    hot = hot_keys(big, keys, rows_per_task).cache()
-    found = hot.count()
-    if found == 0:
-        hot.unpersist()
-        return hot, 0
-    if found <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(hot)
-    return hot, found
+
+def _dealt(big: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """The large side, each row with the bucket it goes to."""
+    row = F.xxhash64(F.spark_partition_id(), *big.columns)
+    salt = F.coalesce(F.pmod(row, F.col(_BUCKETS).cast("long")), F.lit(0)).cast("int")
+    return _with_buckets(big, keys, hot).select(*big.columns, salt.alias(_SALT))
+
+
+def _copied(small: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """The small side, each row once for every bucket of its key."""
+    buckets = F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1)
+    return _with_buckets(small, keys, hot).select(*small.columns, F.explode(buckets).alias(_SALT))
 
 
 def salted_inner_join(
@@ -79,15 +86,7 @@ def salted_inner_join(
 
     Output columns: the keys, then the other columns of ``small``, then those of ``big``.
     """
-    keys = _keys(key)
-    hot, found = _counted_hot_keys(big, keys, rows_per_task)
-    return join_with_hot_keys(small, big, keys, hot if found else None)
-
-
-def counted_hot_keys(big: DataFrame, key: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK):
-    """Hot keys of ``big`` for reuse across several joins on the same table, or None when none."""
-    hot, found = _counted_hot_keys(big, _keys(key), rows_per_task)
-    return hot if found else None
+    return join_with_hot_keys(small, big, key, hot_keys(big, key, rows_per_task))
 
 
 def join_with_hot_keys(
@@ -97,20 +96,7 @@ def join_with_hot_keys(
     keys = _keys(key)
     if hot is None:
         return small.join(big, keys, "inner")
-    big_cols = [c for c in big.columns if c not in keys]
-    small_cols = [c for c in small.columns if c not in keys]
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big.join(hot, keys, "left").select(
-        *keys,
-        *big_cols,
-        F.coalesce(F.pmod(row_hash, F.col(_BUCKETS).cast("long")), F.lit(0)).cast("int").alias(_SALT),
-    )
-    small_salted = small.join(hot, keys, "left").select(
-        *keys,
-        *small_cols,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1)).alias(_SALT),
-    )
-    return small_salted.join(big_salted, [*keys, _SALT], "inner").select(*keys, *small_cols, *big_cols)
+    return _copied(small, keys, hot).join(_dealt(big, keys, hot), [*keys, _SALT], "inner").drop(_SALT)
 
 
 def salted_anti_join(
@@ -125,17 +111,7 @@ def salted_anti_join(
     included, as in any anti join). Only the key columns of ``small`` are used.
     """
     keys = _keys(key)
-    small_keys = small.select(*keys).distinct()
-    hot, found = _counted_hot_keys(big, keys, rows_per_task)
-    if found == 0:
-        return big.join(small_keys, keys, "left_anti")
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big.join(hot, keys, "left").select(
-        *big.columns,
-        F.coalesce(F.pmod(row_hash, F.col(_BUCKETS).cast("long")), F.lit(0)).cast("int").alias(_SALT),
-    )
-    small_salted = small_keys.join(hot, keys, "left").select(
-        *keys,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_BUCKETS), F.lit(1)) - 1)).alias(_SALT),
-    )
-    return big_salted.join(small_salted, [*keys, _SALT], "left_anti").select(*big.columns)
+    known, hot = small.select(*keys).distinct(), hot_keys(big, keys, rows_per_task)
+    if hot is None:
+        return big.join(known, keys, "left_anti")
+    return _dealt(big, keys, hot).join(_copied(known, keys, hot), [*keys, _SALT], "left_anti").select(*big.columns)

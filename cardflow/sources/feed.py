@@ -33,7 +33,7 @@ _QUOTED_FIELD = r'(^|,)"(?:[^"\\]++|\\.?)*+(?:"|$)'
 _RAW = "_raw"
 
 # Rejected files are broadcast to the line scan when there are at most this many.
-MAX_BROADCAST_FILES = 200_000
+MAX_BROADCAST_FILES = 50_000
 
 
 def data_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
@@ -145,19 +145,17 @@ def rejected_files(lines: DataFrame, feed: str | None = None) -> DataFrame:
 def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None) -> DataFrame:
     """``rows`` (with ``file_name``) plus ``header_ok``, false for lines of rejected files.
 
-    The rejected files are listed and counted once (the small list stays
-    cached while it is used). With none, no join is planned at all; up to
-    ``MAX_BROADCAST_FILES`` of them are broadcast, so the line table is never
+    The rejected files are listed once. With none, no join is planned at all; up to
+    ``MAX_BROADCAST_FILES`` names are sent to every task, so the line table is never
     shuffled for this test; beyond that bound Spark plans an ordinary join.
     """
-    rejected = rejected_files(lines, feed).withColumn("_rejected", F.lit(True)).cache()
-    found = rejected.count()
-    if found == 0:
-        rejected.unpersist()
+    rejected = rejected_files(lines, feed)
+    names = rejected.limit(MAX_BROADCAST_FILES + 1).collect()
+    if not names:
         return rows.withColumn("header_ok", F.lit(True))
-    if found <= MAX_BROADCAST_FILES:
-        rejected = F.broadcast(rejected)
-    return rows.join(rejected, "file_name", "left").withColumn(
+    if len(names) <= MAX_BROADCAST_FILES:
+        rejected = F.broadcast(rows.sparkSession.createDataFrame(names, rejected.schema))
+    return rows.join(rejected.withColumn("_rejected", F.lit(True)), "file_name", "left").withColumn(
         "header_ok", F.col("_rejected").isNull()
     ).drop("_rejected")
 

@@ -18,7 +18,8 @@ def _raw(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        # Spark writes names as in an address, where a plus sign stays one.
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )

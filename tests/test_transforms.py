@@ -189,8 +189,7 @@ def test_salted_join_equals_the_plain_join(spark, small):
     clients = tables.clients(spark, small)
     accounts = tables.accounts(spark, small)
     plain = transforms.attach_accounts(clients, accounts, rows_per_task=10**9)
-    hot = joins.hot_keys(accounts, "id", 50).collect()
-    assert hot, "the small tables have a client with more than 50 card rows"
+    assert joins.hot_keys(accounts, "id", 50), "the small tables have a client with more than 50 card rows"
     salted = transforms.attach_accounts(clients, accounts, rows_per_task=50)
     assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
 
@@ -225,3 +224,13 @@ def test_salted_anti_join_equals_the_plain_anti_join(spark):
     got = joins.salted_anti_join(big, small_with_hot, "id", rows_per_task=4)
     expected = big.join(small_with_hot, ["id"], "left_anti")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_copies_of_a_row_spread_over_the_buckets(spark):
+    from cardflow.operators import joins
+
+    big = spark.createDataFrame([(1, "same")] * 1000 + [(2, "other")] * 5, "id long, v string").repartition(40)
+    hot = joins.hot_keys(big, "id", 100)
+    assert [r["_buckets"] for r in hot.collect()] == [10]
+    sizes = {r["_salt"]: r["count"] for r in joins._dealt(big, ["id"], hot).where("id = 1").groupBy("_salt").count().collect()}
+    assert len(sizes) >= 8 and max(sizes.values()) <= 300
