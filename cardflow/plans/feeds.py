@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas, workspace
 from cardflow.operators import files
-from cardflow.sources import feed, tables
+from cardflow.sources import feed, tables, versioned
 
 
 def client_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,6 +84,21 @@ def quarantine_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     return quarantine_table(spark, written)
 
 
+def recover_reordered_clients(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Client records of files whose columns came in another order, read by the names in their header.
+
+    Publishes two tables under ``output_dir``: ``recovered``, which is returned, and ``quarantine``,
+    the quarantined lines that are left. A rerun replaces both, so no line is recovered twice.
+    """
+    out = output_dir or workspace.new_folder(spark, "recovered-clients")
+    lines = tables.feed_lines(spark, tables_dir)
+    versioned.publish(feed.reordered_rows(lines, schemas.CLIENTS), f"{out}/recovered")
+    recovered = versioned.read_current(spark, f"{out}/recovered")
+    left = feed.quarantined_lines(lines).join(recovered, ["file_name", "line_no"], "left_anti")
+    versioned.publish(left, f"{out}/quarantine")
+    return recovered
+
+
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: cut and landing times, data, blank, repeated and quarantined lines."""
     return files.file_inventory(tables.feed_lines(spark, tables_dir))

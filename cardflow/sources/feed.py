@@ -142,6 +142,14 @@ def rejected_files(lines: DataFrame, feed: str | None = None) -> DataFrame:
     return wrong.unionByName(headless).distinct()
 
 
+def _few_files(files: DataFrame) -> tuple[DataFrame, int]:
+    """A list of files, found once and marked for broadcast when it is short, and its length up to that bound."""
+    rows = files.limit(MAX_BROADCAST_FILES + 1).collect()
+    if len(rows) <= MAX_BROADCAST_FILES:
+        files = F.broadcast(files.sparkSession.createDataFrame(rows, files.schema))
+    return files, len(rows)
+
+
 def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None) -> DataFrame:
     """``rows`` (with ``file_name``) plus ``header_ok``, false for lines of rejected files.
 
@@ -149,12 +157,9 @@ def with_file_verdict(rows: DataFrame, lines: DataFrame, feed: str | None = None
     ``MAX_BROADCAST_FILES`` names are sent to every task, so the line table is never
     shuffled for this test; beyond that bound Spark plans an ordinary join.
     """
-    rejected = rejected_files(lines, feed)
-    names = rejected.limit(MAX_BROADCAST_FILES + 1).collect()
-    if not names:
+    rejected, found = _few_files(rejected_files(lines, feed))
+    if not found:
         return rows.withColumn("header_ok", F.lit(True))
-    if len(names) <= MAX_BROADCAST_FILES:
-        rejected = F.broadcast(rows.sparkSession.createDataFrame(names, rejected.schema))
     return rows.join(rejected.withColumn("_rejected", F.lit(True)), "file_name", "left").withColumn(
         "header_ok", F.col("_rejected").isNull()
     ).drop("_rejected")
@@ -230,3 +235,29 @@ def malformed_records(lines: DataFrame, layout: FeedLayout = schemas.FINANCIAL)
     for name in layout.typed_fields():
         broken = broken | (F.col(f"{_RAW}.{name}").isNotNull() & F.col(name).isNull())
     return typed.where(broken).select("file_name", "line_no", *layout.names)
+
+
+def reordered_rows(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Clean typed rows of the files that hold the declared columns in another order.
+
+    Their headers fail the check by position but name every declared column once, so each field is
+    read as the column its file's header names. Columns: ``file_name, line_no, cut_at`` and the
+    layout's. Lines that fail a check all the same are left out.
+    """
+    names = F.transform(F.split("line", ",", -1), lambda name: F.lower(strip_whitespace(name)))
+    headers = lines.where((F.col("line_no") == 1) & (F.col("feed") == layout.feed)).select(
+        "file_name", names.alias("_names")
+    ).where(
+        (F.sort_array("_names") == F.lit(sorted(layout.names))) & (F.col("_names") != F.lit(list(layout.names)))
+    )
+    headers, _ = _few_files(headers)
+    rows = data_lines(lines, layout.feed).join(headers, "file_name").select(
+        "file_name", "line_no", "cut_at", "_names",
+        split_fields(F.col("line"), layout).alias("_given"), field_count(F.col("line")).alias("_fields"),
+    )
+    given = F.array(*[F.col("_given")[name] for name in layout.names])
+    named = F.struct(*[F.element_at(given, F.array_position("_names", name).cast("int")).alias(name) for name in layout.names])
+    return (
+        rows.withColumn(_RAW, named).select("*", *_typed(layout)).where(_reason(layout, F.lit(True)).isNull())
+        .select("file_name", "line_no", "cut_at", *layout.names)
+    )

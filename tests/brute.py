@@ -375,3 +375,45 @@ def country_changes(lines):
             if prev[1] != cur[1]:
                 out.append((i, cur[0], prev[1], cur[1]))
     return out
+
+
+def late_corrections(clients, accounts, lines, days=7, terms=("Poland", "France")):
+    """Both extracts of every cut, made one after the other and compared."""
+    # Of differing stored rows with one key the smallest counts, NULL first; upsert takes the first.
+    in_order = lambda rows, fields: sorted(rows, key=lambda r: [(r[f] is not None, r[f]) if r[f] is not None else (False,) for f in fields])
+    clients, accounts = in_order(clients, CLIENT_FIELDS), in_order(accounts, FIN_FIELDS)
+
+    def run(seen):
+        merged = [
+            [dict(zip(FIELDS[feed], t)) for _, t in upsert(stored, seen, feed, key).values()]
+            for stored, feed, key in ((clients, "clients", [0]), (accounts, "financial", [0, 2]))
+        ]
+        return set(extract(*merged, terms))
+
+    out = []
+    for cut in sorted({r["cut_at"] for r in lines}):
+        upto = [r for r in lines if r["cut_at"] <= cut]
+        first = run([r for r in upto if r["arrived_at"] <= cut + dt.timedelta(days=days)])
+        corrected = run(upto)
+        out += [(cut, "added", *row) for row in corrected - first] + [(cut, "removed", *row) for row in first - corrected]
+    return out
+
+
+def reordered_clients(lines):
+    """Clean lines of client files whose header holds the declared names in another order."""
+    order = {}
+    for r in lines:
+        if r["line_no"] == 1 and r["feed"] == "clients":
+            names = [n.strip().lower() for n in r["line"].split(",")]
+            if sorted(names) == sorted(CLIENT_FIELDS) and names != CLIENT_FIELDS:
+                order[r["file_name"]] = names
+    out = []
+    for r in data_lines(lines, "clients"):
+        names = order.get(r["file_name"])
+        raw = split_csv(r["line"])
+        if names and len(raw) == len(names):
+            named = dict(zip(names, raw))
+            typed = [v if read is None else read(v) for read, v in zip(READERS["clients"], (named[f] for f in CLIENT_FIELDS))]
+            if all(t is not None or named[f] is None for f, t in zip(CLIENT_FIELDS, typed)):
+                out.append((r["file_name"], r["line_no"], r["cut_at"], *typed))
+    return out

@@ -12,7 +12,7 @@ from cardflow import schemas
 from cardflow.functions import parsing
 from cardflow.operators import files
 from cardflow.plans import feeds
-from cardflow.sources import feed, tables
+from cardflow.sources import feed, tables, versioned
 
 import brute
 
@@ -233,3 +233,17 @@ def test_missing_deliveries(spark):
     ]
     got = files.missing_deliveries(spark.createDataFrame(rows, "branch string, feed string, cut_at timestamp"))
     assert {tuple(r) for r in got.collect()} == {("1", b, "clients"), ("2", a, "financial")}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_reordered_files_are_recovered_once(spark, request, scratch, folder):
+    path = request.getfixturevalue(folder)
+    lines = brute.load(path, "feed_lines")
+    expected = brute.multiset(brute.reordered_clients(lines))
+    assert expected
+    for _ in range(2):
+        got = feeds.recover_reordered_clients(spark, path, scratch)
+        assert Counter(tuple(r) for r in got.collect()) == expected
+    left = versioned.read_current(spark, f"{scratch}/quarantine").collect()
+    found = {r[:2] for r in expected}
+    assert Counter(tuple(r) for r in left) == brute.multiset(r for r in brute.quarantine(lines) if r[:2] not in found)

@@ -23,18 +23,18 @@ def _lines(frame):
 
 def test_every_physical_line_is_numbered(spark, scratch):
     _write(f"{scratch}/in", "clients_20260105_004.csv", b'\nid,name\r\n1," a\n b" \r\n\r2,x')
-    _write(f"{scratch}/in/sub", "notes.csv", b"only\n")
+    _write(f"{scratch}/in/sub", "notes 1+a%.csv", b"only\n")
     table = folders.load_folder(spark, f"{scratch}/in", f"{scratch}/table")
     assert _lines(table) == {
         "clients_20260105_004.csv": [(1, ""), (2, "id,name"), (3, '1," a'), (4, ' b" '), (5, ""), (6, "2,x")],
-        "notes.csv": [(1, "only")],
+        "notes 1+a%.csv": [(1, "only")],
     }
     named = {
         r["file_name"]: (r["feed"], r["cut"])
         for r in table.selectExpr("file_name", "feed", "unix_seconds(cut_at) AS cut").distinct().collect()
     }
     cut = int(datetime.datetime(2026, 1, 5, tzinfo=datetime.timezone.utc).timestamp())
-    assert named == {"clients_20260105_004.csv": ("clients", cut), "notes.csv": (None, None)}
+    assert named == {"clients_20260105_004.csv": ("clients", cut), "notes 1+a%.csv": (None, None)}
 
 
 def test_numbers_run_on_across_splits(spark, scratch):
