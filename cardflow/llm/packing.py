@@ -157,25 +157,32 @@ def sequences(
     ``capacity`` and without padding; ``pieces`` says in order which ``length`` ids come from which
     ``doc_id`` and where in that document they ``start``.
 
-    Only lengths are packed. The ids then go to their sequences in the order of their places, so a
-    task puts one sequence after another together and never holds the ids of a group.
+    A piece of full length is a sequence as it is. Of the others only the lengths are packed. Their
+    ids then go to their sequences in the order of their places, so a task puts one sequence after
+    another together and never holds the ids of a group.
     """
     stored = workspace.written(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
-    placed = pack(stored.select("piece", "length"), capacity, group_pieces).drop("length")
-    return (
-        stored.join(placed, "piece").select("sequence_id", "offset", "doc_id", "start", "length", "ids")
-        .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
-        .mapInArrow(
-            _assembled, "sequence_id long, ids array<int>, pieces array<struct<doc_id: long, start: long, length: long>>"
-        )
+    columns = ["sequence_id", "offset", "doc_id", "start", "length", "ids"]
+    schema = "sequence_id long, ids array<int>, pieces array<struct<doc_id: long, start: long, length: long>>"
+    full, short = stored.where(F.col("length") == capacity), stored.where(F.col("length") < capacity)
+    placed = pack(short.select("piece", "length"), capacity, group_pieces).drop("length")
+    # Groups number their sequences from below.
+    alone = full.withColumn("sequence_id", F.col("piece") + F.lit(1 << 62)).withColumn("offset", F.lit(0).cast("long"))
+    together = short.join(placed, "piece").select(*columns).repartition("sequence_id").sortWithinPartitions(
+        "sequence_id", "offset"
+    )
+    return alone.select(*columns).mapInArrow(_sequences, schema).unionByName(
+        together.mapInArrow(lambda parts: _sequences(batches.key_slices(batches.text_slices(parts, "ids"), 0)), schema)
     )
 
 
-def _assembled(parts):
-    """Whole sequences from pieces that come sorted by sequence and place."""
-    for part in batches.key_slices(batches.text_slices(parts, "ids"), 0):
+def _sequences(parts):
+    """Whole sequences from batches in which each one's pieces stand together, in order."""
+    for part in parts:
+        if not part.num_rows:
+            continue
         number = part.column(0).to_numpy()
-        edges = np.append(np.flatnonzero(np.diff(number, prepend=-1)), len(number))
+        edges = np.append(np.flatnonzero(np.diff(number, prepend=number[0] - 1)), len(number))
         cuts = np.append(0, np.cumsum(part.column(4).to_numpy()))[edges]
         ids = np.frombuffer(b"".join(part.column(5).to_pylist()), dtype="<i4")
         places = pa.StructArray.from_arrays(part.columns[2:5], names=["doc_id", "start", "length"])
