@@ -17,7 +17,8 @@ compared in full. Two documents must share the smaller of their two numbers.
    larger homes of classes it shares a shingle with, so any two candidates meet at a home.
 4. All that meet at a home are compared in blocks of a bounded size, dealt out before the sets
    are attached, so that no home's sets ever lie in one task. Sets travel with 48 bits of each
-   shingle's hash. A task returns which classes belong together, not the pairs.
+   shingle's hash. A task returns which classes belong together, not the pairs. Where many sets
+   link to one of them, a pivot, they are not compared with each other.
 
 So a large group of near copies is never expanded into all its pairs.
 """
@@ -349,23 +350,56 @@ def _compare(placed: DataFrame) -> DataFrame:
     return placed.groupBy("home", "low", "high").applyInPandas(compare, "class long, near long")
 
 
+def around_pivots(sets: list[bytes], sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For every set the pivot among ``places`` that it links to, itself for a pivot, -1 for most.
+
+    Sets that link to one pivot belong together whether or not they link to each other, so a large
+    group of near copies needs one comparison a set. Pivots are taken from the sizes in the middle
+    as long as each finds many sets.
+    """
+    pivot = np.full(len(sets), -1, dtype=np.int64)
+    left = places[np.argsort(sizes[places], kind="stable")]
+    while len(left) > TILE_CLASSES:
+        middle = int(left[len(left) // 2])
+        own = np.sort(from_bytes(sets[middle]))
+        near = []
+        for at in range(0, len(left), TILE_CLASSES):
+            some = left[at:at + TILE_CLASSES]
+            values = from_bytes(b"".join([sets[p] for p in some]))
+            begin = np.cumsum(sizes[some]) - sizes[some]
+            common = np.add.reduceat(own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values, begin, dtype=np.int64)
+            near.append(some[common * 100 >= (sizes[some] + len(own) - common) * LEAST_PERCENT])
+        near = np.concatenate(near)
+        pivot[near] = middle
+        left = left[pivot[left] < 0]
+        if len(near) < TILE_CLASSES // 2:
+            break
+    return pivot
+
+
 def linked_in_tiles(
     sets: list[bytes], matches: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of places that connect whatever links between left and right sets connect.
 
-    Sets are taken by size, so that most tiles whose sizes are too far apart are passed over.
+    Sets around one pivot stand together and are not compared with each other. Otherwise sets are
+    taken by size, so that most tiles whose sizes are too far apart are passed over.
     """
     sizes = np.array([len(s) // 6 for s in sets], dtype=np.int64)
+    pivot = around_pivots(sets, sizes, np.union1d(left, right))
 
     def tiles(places: np.ndarray) -> list[np.ndarray]:
-        places = places[np.argsort(sizes[places], kind="stable")]
-        return [places[at:at + TILE_CLASSES] for at in range(0, len(places), TILE_CLASSES)]
+        places = places[np.lexsort((sizes[places], pivot[places]))]
+        cuts = np.flatnonzero(np.diff(pivot[places])) + 1
+        return [part[at:at + TILE_CLASSES] for part in np.split(places, cuts) for at in range(0, len(part), TILE_CLASSES)]
 
     same = np.array_equal(left, right)
-    ends = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    found = np.flatnonzero(pivot >= 0)
+    ends = [found], [pivot[found]]
     for n, a in enumerate(tiles(left)):
         for b in tiles(right)[n if same else 0:]:
+            if pivot[a[0]] == pivot[b[0]] >= 0:
+                continue
             if sizes[a[-1]] < _needed(int(sizes[b[0]])) or sizes[b[-1]] < _needed(int(sizes[a[0]])):
                 continue
             places = np.union1d(a, b)
