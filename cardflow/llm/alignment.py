@@ -36,7 +36,7 @@ from cardflow.llm.packing import byte_letters
 
 SPACE = "▁"
 # Segments in each of a worker's two tables of known alignments, and the longest of them in characters.
-REMEMBERED = 80_000
+REMEMBERED = 40_000
 _LONGEST = 64
 # New segments that are encoded together.
 _TOGETHER = 4096
