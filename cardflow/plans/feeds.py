@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import schemas, workspace
-from cardflow.operators import files
+from cardflow.operators import files, recovery
 from cardflow.sources import feed, tables, versioned
 
 
@@ -274,3 +274,64 @@ WHERE feed IN ('clients', 'financial')
 GROUP BY branch, cut_at
 HAVING count(DISTINCT feed) = 1
 """
+
+
+def branch_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a branch stopped sending a feed, so that what is missing can be requested."""
+    return files.branch_outages(tables.load(spark, tables_dir, "feed_deliveries"))
+
+
+# DuckDB SQL over the delivery log: every watched cut without a delivery, joined to runs.
+BRANCH_OUTAGES_SQL = """
+WITH sent AS (SELECT DISTINCT branch, feed, cut_at FROM feed_deliveries WHERE feed IN ('clients', 'financial')),
+cuts AS (SELECT cut_at, row_number() OVER (ORDER BY cut_at) AS n FROM (SELECT DISTINCT cut_at FROM sent)),
+missed AS (SELECT b.branch, f.feed, c.cut_at, c.n
+           FROM (SELECT branch, min(cut_at) AS opened FROM sent GROUP BY branch) b
+           JOIN cuts c ON c.cut_at >= b.opened CROSS JOIN (VALUES ('clients'), ('financial')) f(feed)
+           WHERE NOT EXISTS (SELECT 1 FROM sent s
+                             WHERE s.branch = b.branch AND s.feed = f.feed AND s.cut_at = c.cut_at))
+SELECT branch, feed, min(cut_at) AS first_missed, max(cut_at) AS last_missed, count(*) AS missed_cuts,
+       max(n) = (SELECT max(n) FROM cuts) AS ongoing
+FROM (SELECT *, n - row_number() OVER (PARTITION BY branch, feed ORDER BY n) AS run FROM missed)
+GROUP BY branch, feed, run
+"""
+
+
+def recover_unidentified(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Delivered lines with an unreadable client id, given back to the client they belong to.
+
+    Publishes three tables under ``output_dir``: ``clients`` and ``financial`` hold the recovered
+    records with the id found, ``quarantine`` the quarantined lines that are left. A rerun replaces
+    them, so no line is recovered twice. Returns ``file_name, line_no, feed, id``.
+    """
+    out = output_dir or workspace.new_folder(spark, "identified")
+    lines = tables.feed_lines(spark, tables_dir)
+    found = recovery.identified_lines(tables.clients(spark, tables_dir), tables.accounts(spark, tables_dir), lines)
+    recovered = []
+    for layout, rows in found.items():
+        versioned.publish(rows, f"{out}/{layout.feed}")
+        recovered.append(versioned.read_current(spark, f"{out}/{layout.feed}").select(
+            "file_name", "line_no", F.lit(layout.feed).alias("feed"), "id"
+        ))
+    whole = recovered[0].unionByName(recovered[1])
+    versioned.publish(feed.quarantined_lines(lines).join(whole, ["file_name", "line_no"], "left_anti"), f"{out}/quarantine")
+    return whole
+
+
+# DuckDB SQL comparing every line without a readable id with every version of every record.
+UNIDENTIFIED_SQL = f"""
+WITH c AS ({classified_lines_sql("clients")}), f AS ({classified_lines_sql("financial")}),
+people AS (SELECT id, first_name, last_name, email, phone, birthdate FROM client_profiles WHERE id IS NOT NULL
+           UNION SELECT id, first_name, last_name, email, phone, birthdate FROM c WHERE reason IS NULL AND id IS NOT NULL),
+cards AS (SELECT id, cc_n FROM card_accounts WHERE id IS NOT NULL AND cc_n IS NOT NULL
+          UNION SELECT id, cc_n FROM f WHERE reason IS NULL AND id IS NOT NULL AND cc_n IS NOT NULL),
+found AS (SELECT c.file_name, c.line_no, c.feed, p.id FROM c JOIN people p
+          ON coalesce(c.first_name = p.first_name, false)::INT + coalesce(c.last_name = p.last_name, false)::INT
+             + coalesce(c.email = p.email, false)::INT + coalesce(c.phone = p.phone, false)::INT
+             + coalesce(c.birthdate = p.birthdate, false)::INT >= 3
+          WHERE c.reason = 'bad_id'
+          UNION ALL
+          SELECT f.file_name, f.line_no, f.feed, k.id FROM f JOIN cards k USING (cc_n) WHERE f.reason = 'bad_id')
+SELECT file_name, line_no, feed, min(id) AS id FROM found
+GROUP BY file_name, line_no, feed HAVING count(DISTINCT id) = 1
+"""

@@ -417,3 +417,70 @@ def reordered_clients(lines):
             if all(t is not None or named[f] is None for f, t in zip(CLIENT_FIELDS, typed)):
                 out.append((r["file_name"], r["line_no"], r["cut_at"], *typed))
     return out
+
+
+def smallest_first(rows, fields):
+    """Rows column by column, NULL first, so that ``upsert`` takes the smallest stored row of a key."""
+    return sorted(rows, key=lambda r: [(r[f] is not None, r[f]) if r[f] is not None else (False,) for f in fields])
+
+
+def fold(text):
+    return (text or "").strip().upper()
+
+
+def portfolio(clients, accounts, lines):
+    """Both tables merged anew for every cut, and counted."""
+    clients, accounts = smallest_first(clients, CLIENT_FIELDS), smallest_first(accounts, FIN_FIELDS)
+    out = []
+    for cut in sorted({r["cut_at"] for r in lines}):
+        seen = [r for r in lines if r["cut_at"] <= cut]
+        people = {k[0]: t for k, (_, t) in upsert(clients, seen, "clients", [0]).items()}
+        held = defaultdict(list)
+        for (i, _), (_, t) in upsert(accounts, seen, "financial", [0, 2]).items():
+            held[fold(people[i][5]) if i in people else ""].append((i, t[4]))
+        out += [(cut, c, len(x), sum(a is True for _, a in x), len({i for i, _ in x})) for c, x in held.items()]
+    return out
+
+
+def statistics(clients, accounts, lines, smallest):
+    """Every client put by itself into the most detailed group that is large enough."""
+    people = upsert(smallest_first(clients, CLIENT_FIELDS), lines, "clients", [0])
+    held = defaultdict(list)
+    for (i, _), (_, t) in upsert(smallest_first(accounts, FIN_FIELDS), lines, "financial", [0, 2]).items():
+        held[i].append(t[4])
+    left = {k[0]: (fold(t[5]), fold(t[4]), t[7] and t[7].year) for k, (_, t) in people.items()}
+    out = []
+    for detail in (3, 2, 1, 0):
+        groups = defaultdict(list)
+        for i, known in left.items():
+            groups[known[:detail]].append(i)
+        for known, ids in groups.items():
+            if len(ids) >= smallest:
+                flags = [a for i in ids for a in held[i]]
+                out.append((detail, *known, *[None] * (3 - detail), len(ids), len(flags), sum(a is True for a in flags)))
+                for i in ids:
+                    del left[i]
+    return out
+
+
+def withdrawals(clients, lines):
+    """The client table merged anew without each delivery, compared with the whole one."""
+    lines = [r for r in lines if r["feed"] == "clients"]
+    clients = smallest_first(clients, CLIENT_FIELDS)
+    texts, arrived = defaultdict(list), {}
+    for r in lines:
+        texts[r["file_name"]].append((r["line_no"], r["line"]))
+        arrived[r["file_name"]] = r["arrived_at"]
+    copies = defaultdict(list)
+    for name in sorted(texts, key=lambda n: (arrived[n], n)):
+        copies[tuple(sorted(texts[name]))].append(name)
+    whole = {k: t for k, (_, t) in upsert(clients, lines, "clients", [0]).items()}
+    out = []
+    for names in copies.values():
+        kept = {k: t for k, (_, t) in upsert(clients, [r for r in lines if r["file_name"] not in names], "clients", [0]).items()}
+        for k, t in whole.items():
+            if k not in kept:
+                out.append((names[0], k[0], "removed", *[None] * 7))
+            elif kept[k] != t:
+                out.append((names[0], k[0], "reverted", *kept[k][1:]))
+    return out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardflow import schemas
 from cardflow.functions import parsing
-from cardflow.operators import files
+from cardflow.operators import files, recovery
 from cardflow.plans import feeds
 from cardflow.sources import feed, tables, versioned
 
@@ -247,3 +247,32 @@ def test_reordered_files_are_recovered_once(spark, request, scratch, folder):
     left = versioned.read_current(spark, f"{scratch}/quarantine").collect()
     found = {r[:2] for r in expected}
     assert Counter(tuple(r) for r in left) == brute.multiset(r for r in brute.quarantine(lines) if r[:2] not in found)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unidentified_lines_are_recovered_once(spark, request, scratch, folder):
+    path = request.getfixturevalue(folder)
+    quarantine = brute.quarantine(brute.load(path, "feed_lines"))
+    first, again = (rows(feeds.recover_unidentified(spark, path, scratch)) for _ in range(2))
+    assert first == again
+    found = {r[:2] for r in first}
+    assert found and found <= {r[:2] for r in quarantine if r[4] == "bad_id"}
+    left = versioned.read_current(spark, f"{scratch}/quarantine")
+    assert rows(left) == brute.multiset(r for r in quarantine if r[:2] not in found)
+    typed = [versioned.read_current(spark, f"{scratch}/{name}") for name in ("clients", "financial")]
+    assert [df.columns[3:] for df in typed] == [schemas.CLIENTS.names, schemas.FINANCIAL.names]
+    assert {tuple(r) for df in typed for r in df.select("file_name", "line_no").collect()} == found
+
+
+def test_lines_belong_to_the_only_client_that_agrees(spark):
+    # Records made up for this test.
+    versions = spark.createDataFrame(
+        [(1, "a", "b", "c"), (1, "a", "b", "x"), (2, "a", "y", "c"), (3, "p", "q", None), (None, "p", "q", "r")],
+        "id long, f string, g string, h string",
+    )
+    unknown = spark.createDataFrame(
+        [(1, "a", "b", None), (2, "a", None, "c"), (3, "p", "q", "r"), (4, "p", None, None), (5, "b", "a", "z")],
+        "line long, f string, g string, h string",
+    )
+    found = recovery.owners(unknown, versions, ("f", "g", "h"), 2, ["line"])
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (3, 3)}

@@ -15,10 +15,12 @@ from cardflow.plans import basics, extract, feeds, profiling, reports, snapshots
 import brute
 
 FOLDERS = ["small", "odd"]
-TABLES = ("client_profiles", "card_accounts", "feed_lines", "extract_requests")
+TABLES = ("client_profiles", "card_accounts", "feed_lines", "feed_deliveries", "extract_requests")
 
 # Each job with the SQL that states its result.
 CASES = [
+    (feeds.branch_outages, feeds.BRANCH_OUTAGES_SQL),
+    (feeds.recover_unidentified, feeds.UNIDENTIFIED_SQL),
     (basics.allowlisted_clients, basics.ALLOWLISTED_CLIENTS_SQL),
     (basics.renamed_accounts, basics.RENAMED_ACCOUNTS_SQL),
     (basics.clients_matching_terms, basics.CLIENTS_MATCHING_TERMS_SQL),
