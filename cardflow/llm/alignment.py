@@ -102,16 +102,20 @@ class Aligner:
         """
         text = " ".join(segments)
         encoding = self._a.encode(" " + text, add_special_tokens=False)
-        a = np.array(encoding.ids)
-        b, spans = np.array([(p.id, p.end) for p in self._b.encode(text, return_type="proto").pieces]).T
+        ids_a = encoding.ids
+        a = np.array(ids_a)
+        offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
+        pieces = self._b.encode(text, return_type="proto").pieces
+        ids_b = [p.id for p in pieces]
+        b, spans = np.array(ids_b), np.array([p.end for p in pieces])
         data = (" " + text).encode()
         if (
-            b"".join(map(self._a_bytes.__getitem__, encoding.ids)) != data
-            or b"".join(map(self._b_bytes.__getitem__, b.tolist())) != data
+            b"".join(map(self._a_bytes.__getitem__, ids_a)) != data
+            or b"".join(map(self._b_bytes.__getitem__, ids_b)) != data
         ):
             half = len(segments) // 2
             return self._encode(segments[:half]) + self._encode(segments[half:]) if half else [None]
-        a_ends, b_ends = self._a_ends(" " + text, a, np.array(encoding.offsets)), self._b_ends(b, spans)
+        a_ends, b_ends = self._a_ends(" " + text, a, offsets), self._b_ends(b, spans)
         cuts, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         # Ids in the order of writing: by group, those of A first.
         group = np.append(np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends))
@@ -119,7 +123,7 @@ class Aligner:
         mark[a_last], mark[len(a) + b_last] = 1, 2
         order = np.argsort(group, kind="stable")
         size = len(self._written) // 3
-        written = [self._written[i] for i in (np.append(a, b) + mark * size)[order].tolist()]
+        written = list(map(self._written.__getitem__, (np.append(a, b) + mark * size)[order].tolist()))
         links = np.stack([a[a_last], b[b_last]], axis=1).astype("<u4").tobytes()
         # Where each segment ends: in bytes, then in groups, ids and each kind of token.
         stops = np.cumsum([1 + len(s.encode()) for s in segments])

@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+# Rows of an Arrow batch in jobs that send a lot with each row.
+SHORT = 1000
+_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # Bytes of text that one step of a batch function handles together.
 SLICE_BYTES = 1 << 20
 
 
+@contextlib.contextmanager
+def short(spark: SparkSession, rows: int = SHORT) -> Iterator[None]:
+    """Jobs that run inside send at most ``rows`` rows at once to Python workers.
+
+    A batch lies in memory several times, in the executor and in the worker. Results do not depend
+    on it. The session's own setting stands again afterwards, and stays where it is smaller.
+    """
+    before = spark.conf.get(_ROWS)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ROWS, before)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

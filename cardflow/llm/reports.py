@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardflow import workspace
 from cardflow.llm import (
-    alignment, bpe, language, near_vectors, ngram_model, packing, repeated_words, repeats,
+    alignment, batches, bpe, language, near_vectors, ngram_model, packing, repeated_words, repeats,
     secret_scan, similar, vector_codes,
 )
 from cardflow.sources import tables
@@ -124,11 +124,14 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_a", "n_b",
         F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links",
     )
-    # Written once, since the links are read for the counts and for each document's sums.
-    digests = workspace.written(digests, "aligned")
-    return alignment.with_link_counts(digests, alignment.link_counts(digests)).select(
-        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+    # A document's links take twice the room of its text.
+    with batches.short(spark):
+        # Written once, since the links are read for the counts and for each document's sums.
+        digests = workspace.written(digests, "aligned")
+        weighed = alignment.with_link_counts(digests, alignment.link_counts(digests)).select(
+            "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+        )
+        return workspace.written(weighed, "weighed")
 
 
 def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:

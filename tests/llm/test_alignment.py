@@ -7,12 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardflow.llm import alignment
+from cardflow.llm import alignment, batches
 from cardflow.llm.packing import byte_letters
 
 A_FILE, B_FILE = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -86,3 +87,18 @@ def test_forgetting_known_segments_changes_nothing(texts, monkeypatch):
 def test_no_documents(spark):
     found = alignment.aligned(spark.createDataFrame([], "doc_id long, text string"), A_FILE, B_FILE)
     assert alignment.with_link_counts(found, alignment.link_counts(found)).collect() == []
+
+
+def test_short_batches_leave_the_session_as_it_was(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def count(parts):
+        for part in parts:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([part.num_rows], pa.int32())})
+
+    with pytest.raises(ZeroDivisionError), batches.short(spark, 10):
+        largest = max(r.size for r in spark.range(100).mapInArrow(count, "size int").collect())
+        1 / 0
+    assert largest == 10
+    assert spark.conf.get(name) == before
