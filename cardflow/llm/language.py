@@ -159,7 +159,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def run(column: pd.Series) -> pd.Series:
         return pd.Series(_answers([t if isinstance(t, str) else None for t in column], model)[0], dtype="object")
 
-    return run(text)
+    # Otherwise a filter on the language would have every text scored twice, by two workers for each task.
+    return run.asNondeterministic()(text)
 
 
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

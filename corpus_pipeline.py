@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import workspace
-from cardflow.llm import language, packing, repeats, reports, secret_scan, similar
+from cardflow.llm import batches, language, packing, repeats, reports, secret_scan, similar
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs
     found = language.language_of(F.col("text"), model)
-    # One array holds the answer, so the text is read once for the test and the column.
+    # The documents' own columns stay apart from the answer, whatever they are called.
     answered = docs.select(F.struct("*").alias("doc"), found.alias("language")).where(
         F.col("language") != language.UNKNOWN
     )
@@ -66,7 +66,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def _without_copies(docs: DataFrame, key: str) -> DataFrame:
     """The rows without near copies of a row with a smaller key; keys are unique or null."""
-    groups = workspace.cut_lineage(similar.similar_groups(docs, doc_id=key).where("doc_id is not null"))
+    # Whole texts are sent to Python workers.
+    with batches.short(docs.sparkSession):
+        groups = workspace.cut_lineage(similar.similar_groups(docs, doc_id=key).where("doc_id is not null"))
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key))
     if copies.count() <= similar.BROADCAST_IDS:
         copies = F.broadcast(copies)
@@ -83,7 +85,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.sequences(reports.token_pieces(docs))
+    with batches.short(spark):
+        return packing.sequences(reports.token_pieces(docs))
 
 
 STAGES = [
