@@ -1,15 +1,14 @@
 """Aligning the tokens of two tokenizers over the same text.
 
-Both encode a text with a space before it: a byte-level BPE file for ``tokenizers`` (A) and a
-BPE model with byte fallback for ``sentencepiece`` (B). Each library says where in the text its
-tokens end: character offsets for A, spans for B. These are the coarse cuts. Where several
-tokens share a character, because A splits its bytes or B falls back to bytes, the cuts inside
-it follow from the tokens' decoded bytes. Wherever tokens of both end together, the text can be
-cut for both: that links the two tokens and closes a group.
+Both encode a text with a space before it: a byte-level BPE file (A) and a BPE model with byte
+fallback for ``sentencepiece`` (B). The decoded bytes of each one's tokens give back the text, so
+their running lengths say at which byte every token ends, also within a character. Wherever tokens
+of both end together, the text can be cut for both: that links the two tokens and closes a group.
 
 A space between two visible characters always begins a token in both vocabularies, so a text
-is aligned in segments from one such space to the next, and equal segments are encoded once by a
-worker. A model with a piece that crosses such a space gets whole texts.
+is aligned in segments from one such space to the next. A worker keeps the alignments of usual
+segments in arrays, from which those of whole texts are put together. A model with a piece that
+crosses such a space gets whole texts.
 
 Of two tokens that end together, the shorter is the end of the longer. So there are at most as
 many different links as the two vocabularies have bytes, however large the corpus is, and the
@@ -21,6 +20,7 @@ from __future__ import annotations
 import functools
 import itertools
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,14 +32,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardflow.llm import batches
-from cardflow.llm.packing import byte_letters
+from cardflow.llm.packing import byte_letters, text_encoder
 
 SPACE = "▁"
-# Segments in each of a worker's two tables of known alignments, and the longest of them in characters.
-REMEMBERED = 40_000
+# Segments from which on a worker forgets the less usual half, and the longest that it keeps in characters.
+REMEMBERED = 100_000
 _LONGEST = 64
 # New segments that are encoded together.
-_TOGETHER = 4096
+_TOGETHER = 1024
 _SEGMENT = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])").split
 _JOINABLE = re.compile(r"[!-~\w](?:.*[!-~\w])?", re.DOTALL).fullmatch
 _CROSSING = re.compile(f"[^{SPACE}]{SPACE}").search
@@ -49,122 +49,131 @@ _ALIGNED = pa.schema([
 ])
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("count", pa.int64())])
 
-# A segment's alignment: numbers of tokens (A in the upper half), groups as text, links as ids.
-Aligned = tuple[int, str, bytes]
+def _runs(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Of values that stand in runs of the given sizes, the runs of some rows in their order."""
+    wanted = sizes[rows]
+    shift = np.cumsum(sizes)[rows] - np.cumsum(wanted)
+    return values[np.arange(wanted.sum()) + np.repeat(shift, wanted)]
+
+
+class Alignments(NamedTuple):
+    """The alignments of some segments, one after another.
+
+    ``sizes`` has each one's numbers of A tokens, B tokens and links, all 0 where the tokens' bytes
+    are not those of the text. ``ids`` are places in the aligner's list of written ids.
+    """
+
+    ids: np.ndarray
+    links: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Alignments:
+        return Alignments(
+            _runs(self.ids, self.sizes[:, 0] + self.sizes[:, 1], rows), _runs(self.links, self.sizes[:, 2], rows),
+            self.sizes[rows],
+        )
+
+
+def _joined(parts: list[Alignments]) -> Alignments:
+    return Alignments(*map(np.concatenate, zip(*parts)))
+
+
+def _nothing(segments: int) -> Alignments:
+    return Alignments(np.zeros(0, np.int32), np.zeros((0, 2), "<u4"), np.zeros((segments, 3), np.int64))
 
 
 class Aligner:
     """Aligns texts for two tokenizer files; see ``aligned`` for the form of the results."""
 
     def __init__(self, a_path: str, b_path: str):
-        self._a = Tokenizer.from_file(a_path)
-        self._a.encode_special_tokens = True
+        self._a = text_encoder(a_path)
         self._b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         letters = byte_letters()
-        tokens = [self._a.id_to_token(i) or "" for i in range(self._a.get_vocab_size())]
+        vocabulary = Tokenizer.from_file(a_path)
+        tokens = [vocabulary.id_to_token(i) or "" for i in range(vocabulary.get_vocab_size())]
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._a_bytes = [bytes(letters.get(c, 0) for c in t) for t in tokens]
         self._b_bytes = [
             bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(SPACE, " ").encode()
             for i, p in enumerate(pieces)
         ]
-        self._a_sizes = np.array([len(t) for t in self._a_bytes])
-        self._fallback = np.array([self._b.is_byte(i) for i in range(len(pieces))])
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, x))) for x in (self._a_bytes, self._b_bytes))
         # Every id as text with what may follow it: an id of the same kind, one of B, or a group.
         self._written = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(tokens), len(pieces)))]
         self._split = (lambda text: [text]) if any(map(_CROSSING, pieces)) else _SEGMENT
-        self._known: dict[str, Aligned | None] = {}
-        self._earlier: dict[str, Aligned | None] = {}
-
-    def _a_ends(self, text: str, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The byte at which each A token ends, from its characters and, inside one, its bytes."""
-        places = np.arange(len(text) + 1)
-        if not text.isascii():
-            code = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
-            places[1:] = np.cumsum(1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000))
-        ends = places[offsets[:, 1]]
-        # All but the last of several tokens in a character end before it does.
-        for n in np.flatnonzero(offsets[1:, 0] < offsets[:-1, 1]):
-            ends[n] = (ends[n - 1] if n else 0) + self._a_sizes[ids[n]]
-        return ends
-
-    def _b_ends(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The same for B, whose spans count bytes and leave out the first space."""
-        ends = ends + 1
-        for n in np.flatnonzero(self._fallback[ids]):
-            ends[n] = (ends[n - 1] if n else 0) + 1
-        return ends
-
-    def _encode(self, segments: list[str]) -> list[Aligned | None]:
-        """Each segment's alignment; nothing where the tokens' bytes are not those of the text.
+        # Known segments in the order of their alignments, and how often each was used.
+        self._known: dict[str, int] = {}
+        self._table = _nothing(0)
+        self._uses = np.zeros(0, np.int64)
+
+    def _encode(self, segments: list[str]) -> Alignments:
+        """The segments' alignments.
 
         Several segments are encoded as one text, in which each begins with a token of its own.
         """
         text = " ".join(segments)
-        encoding = self._a.encode(" " + text, add_special_tokens=False)
-        ids_a = encoding.ids
-        a = np.array(ids_a)
-        offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
-        pieces = self._b.encode(text, return_type="proto").pieces
-        ids_b = [p.id for p in pieces]
-        b, spans = np.array(ids_b), np.array([p.end for p in pieces])
+        a, ids_b = self._a(" " + text).astype(np.int64), self._b.encode(text)
+        b = np.array(ids_b, dtype=np.int64)
         data = (" " + text).encode()
         if (
-            b"".join(map(self._a_bytes.__getitem__, ids_a)) != data
+            b"".join(map(self._a_bytes.__getitem__, a.tolist())) != data
             or b"".join(map(self._b_bytes.__getitem__, ids_b)) != data
         ):
             half = len(segments) // 2
-            return self._encode(segments[:half]) + self._encode(segments[half:]) if half else [None]
-        a_ends, b_ends = self._a_ends(" " + text, a, offsets), self._b_ends(b, spans)
-        cuts, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+            return _joined([self._encode(segments[:half]), self._encode(segments[half:])]) if half else _nothing(1)
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        ended = np.zeros(len(data) + 1, dtype=np.int8)
+        ended[a_ends] = 1
+        ended[b_ends] += 1
+        a_last, b_last = ended[a_ends] == 2, ended[b_ends] == 2
         # Ids in the order of writing: by group, those of A first.
-        group = np.append(np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends))
-        mark = np.zeros(len(group), dtype=np.int64)
-        mark[a_last], mark[len(a) + b_last] = 1, 2
-        order = np.argsort(group, kind="stable")
+        group = np.append(np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last)
         size = len(self._written) // 3
-        written = list(map(self._written.__getitem__, (np.append(a, b) + mark * size)[order].tolist()))
-        links = np.stack([a[a_last], b[b_last]], axis=1).astype("<u4").tobytes()
-        # Where each segment ends: in bytes, then in groups, ids and each kind of token.
+        ids = np.append(a + a_last * size, b + b_last * (2 * size)).astype(np.int32)
+        links = np.stack([a[a_last], b[b_last]], axis=1).astype("<u4")
+        # Where each segment ends: in bytes, then in each kind of token and in links.
         stops = np.cumsum([1 + len(s.encode()) for s in segments])
-        groups = np.searchsorted(cuts, stops, "right")
-        ids = np.searchsorted(group[order], groups)
-        numbers = (np.searchsorted(a_ends, stops, "right") << 32) + np.searchsorted(b_ends, stops, "right")
-        return [
-            (n, "".join(written[i:j]), links[8 * k:8 * m])
-            for n, i, j, k, m in zip(
-                np.diff(numbers, prepend=0).tolist(), [0, *ids.tolist()], ids.tolist(), [0, *groups.tolist()], groups.tolist()
-            )
-        ]
+        ends = [np.searchsorted(x, stops, "right") for x in (a_ends, b_ends, a_ends[a_last])]
+        return Alignments(ids[np.argsort(group, kind="stable")], links, np.diff(np.stack(ends, axis=1), axis=0, prepend=0))
+
+    def _forget(self) -> None:
+        """Keep the more usual half of the segments; long ones hardly ever come again."""
+        names = list(self._known)
+        usual = np.sort(np.argsort(-self._uses, kind="stable")[:REMEMBERED // 2]).tolist()
+        rows = np.array([i for i in usual if len(names[i]) <= _LONGEST], dtype=np.int64)
+        self._known = {names[i]: n for n, i in enumerate(rows.tolist())}
+        self._table, self._uses = self._table.take(rows), self._uses[rows] // 2
+
+    def _learn(self, new: list[str]) -> None:
+        # Those that begin or end otherwise, at the edge of a text, could change their neighbours.
+        joinable = [s for s in new if _JOINABLE(s)] if self._split is _SEGMENT else []
+        together = [joinable[at:at + _TOGETHER] for at in range(0, len(joinable), _TOGETHER)]
+        together += [[s] for s in set(new).difference(joinable)]
+        self._table = _joined([self._table, *map(self._encode, together)])
+        self._known.update(zip(itertools.chain.from_iterable(together), itertools.count(len(self._known))))
+        self._uses = np.append(self._uses, np.zeros(len(new), np.int64))
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
         """Every text's numbers of tokens, groups and links; all empty for a text without tokens."""
-        if len(self._known) > REMEMBERED:
-            self._earlier, self._known = self._known, {}
+        if len(self._known) > REMEMBERED or len(self._table.ids) > _LONGEST * REMEMBERED // 4:
+            self._forget()
         segments = [self._split(t) if t else [] for t in texts]
-        new = set(itertools.chain.from_iterable(segments)).difference(self._known)
-        # What was in use before the last change of tables moves on to the new one.
-        still = new.intersection(self._earlier)
-        self._known.update((s, self._earlier[s]) for s in still)
-        new = list(new - still)
-        # Those that begin or end otherwise, at the edge of a text, could change their neighbours.
-        joinable = [s for s in new if _JOINABLE(s)] if self._split is _SEGMENT else []
-        together = [joinable[at:at + _TOGETHER] for at in range(0, len(joinable), _TOGETHER)]
-        for some in together + [[s] for s in set(new).difference(joinable)]:
-            self._known.update(zip(some, self._encode(some)))
+        every = list(itertools.chain.from_iterable(segments))
+        self._learn(list(set(every).difference(self._known)))
+        rows = np.fromiter(map(self._known.__getitem__, every), np.int64, len(every))
+        self._uses += np.bincount(rows, minlength=len(self._uses))
+        found = self._table.take(rows)
+        written = list(map(self._written.__getitem__, found.ids.tolist()))
+        # Up to each text: tokens of A and B, links, and segments without tokens.
+        sums = np.cumsum(np.column_stack([found.sizes, found.sizes[:, 0] == 0]), axis=0)
+        sums = np.concatenate([np.zeros((1, 4), np.int64), sums])[np.cumsum([0, *map(len, segments)])].tolist()
         out = []
-        for own in segments:
-            parts = list(map(self._known.__getitem__, own))
-            if parts and None not in parts:
-                numbers, groups, links = zip(*parts)
-                n_a, n_b = divmod(sum(numbers), 1 << 32)
-                out.append((n_a, n_b, "".join(groups)[:-1], b"".join(links)))
-            else:
+        for (a, b, link, lost), (a_end, b_end, link_end, lost_end) in itertools.pairwise(sums):
+            if a == a_end or lost < lost_end:
                 out.append((0, 0, "", b""))
-        # Long segments hardly ever come again.
-        for s in new:
-            if len(s) > _LONGEST:
-                del self._known[s]
+            else:
+                groups = "".join(written[a + b:a_end + b_end])[:-1]
+                out.append((a_end - a, b_end - b, groups, found.links[link:link_end].tobytes()))
         return out
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,35 @@ def test_forgetting_known_segments_changes_nothing(texts, monkeypatch):
     assert [x for t in texts for x in forgetful.align([t])] == usual
 
 
+def test_usual_segments_are_encoded_once_among_many_rare_ones(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 20)
+    both, encoded = alignment.Aligner(A_FILE, B_FILE), []
+    encode = both._encode
+    monkeypatch.setattr(both, "_encode", lambda segments: encoded.extend(segments) or encode(segments))
+    for n in range(20):
+        both.align(["usual words " * 3 + " ".join(f"rare{n}x{i}" for i in range(30))])
+    assert encoded.count("words") == 1
+
+
+def test_aligning_rare_words_costs_little_more_than_encoding_them():
+    pick, both = random.Random(5), alignment.Aligner(A_FILE, B_FILE)
+    a_coder, b_coder = Tokenizer.from_file(A_FILE), sentencepiece.SentencePieceProcessor(model_file=B_FILE)
+
+    def encode(texts):
+        for text in texts:
+            a_coder.encode(" " + text).offsets
+            [(p.id, p.end) for p in b_coder.encode(text, return_type="proto").pieces]
+
+    def seconds(run):
+        texts = [" ".join("".join(pick.choices("abcdefghijklmnoprstuvw", k=8)) for _ in range(300)) for _ in range(60)]
+        begin = time.process_time()
+        run(texts)
+        return time.process_time() - begin
+
+    aligning, encoding = (min(seconds(run) for _ in range(4)) for run in (both.align, encode))
+    assert aligning < 1.2 * encoding
+
+
 def test_no_documents(spark):
     found = alignment.aligned(spark.createDataFrame([], "doc_id long, text string"), A_FILE, B_FILE)
     assert alignment.with_link_counts(found, alignment.link_counts(found)).collect() == []
