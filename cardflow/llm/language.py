@@ -69,7 +69,11 @@ class LanguageModel:
 
     def outputs(self, marks: np.ndarray) -> np.ndarray:
         """The regressions' values, a row for each text: near 1 for its language, -1 for others."""
-        return _kernel(marks, np.unpackbits(self.landmarks, axis=1).astype(np.float32)) @ self.weights
+        return _kernel(marks, _unpacked(self.landmarks)) @ self.weights
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    return np.unpackbits(packed, axis=1).astype(np.float32)
 
 
 def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -77,6 +81,13 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a @ b.T) / sizes
 
 
+def _packed_kernel(packed: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """The kernel of packed texts with landmarks; unpacked, a text takes 32 times the room, so few are at once."""
+    return np.concatenate([
+        _kernel(_unpacked(packed[begin:begin + _ROWS]), landmarks) for begin in range(0, len(packed), _ROWS)
+    ])
+
+
 def train(
     docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS, doc_id: str = "doc_id"
 ) -> LanguageModel:
@@ -113,7 +124,6 @@ def train(
     languages = tuple(sorted({k for k, _ in found}))
     packed = np.frombuffer(b"".join(m for _, m in found), dtype=np.uint8).reshape(len(found), -1)
     truth = np.array([languages.index(k) for k, _ in found])
-    marks = np.unpackbits(packed, axis=1).astype(np.float32)
 
     # Landmarks: as many of each language as it has, up to its equal part, at even steps.
     part = max(1, LANDMARKS // len(languages))
@@ -121,11 +131,12 @@ def train(
         own[np.linspace(0, len(own) - 1, min(part, len(own))).astype(int)]
         for own in (np.flatnonzero(truth == i) for i in range(len(languages)))
     ])
-    among = _kernel(marks[chosen], marks[chosen]).astype(np.float64)
+    landmarks = _unpacked(packed[chosen])
+    among = _kernel(landmarks, landmarks).astype(np.float64)
     values, vectors = np.linalg.eigh(among)
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    inner = _kernel(marks, marks[chosen]) @ whiten
+    inner = _packed_kernel(packed, landmarks) @ whiten
     target = np.where(truth[:, None] == np.arange(len(languages)), 1.0, -1.0)
     # Every language counts as much as any other, however many rows it has.
     weight = (1 / np.bincount(truth))[truth] / len(languages)
